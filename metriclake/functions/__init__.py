@@ -1,5 +1,6 @@
 """Column expressions shared by the operators: time, text and robust statistics."""
 
+from metriclake.functions.codes import codes_where
 from metriclake.functions.stats import lower_median, median_absolute_deviation, robust_z
 from metriclake.functions.text import trim_spaces
 from metriclake.functions.time import (
@@ -13,6 +14,7 @@ from metriclake.functions.time import (
 )
 
 __all__ = [
+    "codes_where",
     "MAX_EPOCH_SECONDS",
     "MIN_EPOCH_SECONDS",
     "epoch_date",
@@ -24,4 +26,4 @@ __all__ = [
     "robust_z",
     "timestamp_at",
     "trim_spaces",
-]
+]
\ No newline at end of file

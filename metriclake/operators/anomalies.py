@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metriclake.functions import hour_of_day, lower_median, median_absolute_deviation, robust_z
+from metriclake.functions import codes_where, hour_of_day, lower_median, median_absolute_deviation, robust_z
 from metriclake.schema import ANOMALY_METRICS
 from metriclake.settings import AnomalySettings
 
@@ -119,9 +119,8 @@ def with_reasons(scored: DataFrame, threshold: float = 6.0) -> DataFrame:
     parts = []
     for prefix, code, direction in REASONS:
         z = F.col(f"{prefix}_robust_z")
-        fires = F.abs(z) >= threshold if direction == "both" else z <= -threshold
-        parts.append(F.when(fires, F.lit(code)))
-    return scored.withColumn("anomaly_reasons", F.array_compact(F.array(*parts)))
+        parts.append((code, F.abs(z) >= threshold if direction == "both" else z <= -threshold))
+    return scored.withColumn("anomaly_reasons", codes_where(parts))
 
 
 def with_status(reasoned: DataFrame, min_history: int = 7) -> DataFrame:
@@ -170,14 +169,19 @@ def history_window_for(dates: DataFrame, lookback_days: int) -> DataFrame:
 
 
 def multi_date_anomalies(
-    hourly: DataFrame, dates: DataFrame, settings: AnomalySettings | None = None
+    hourly: DataFrame, dates: DataFrame | list, settings: AnomalySettings | None = None
 ) -> DataFrame:
     """Score the hourly rows of the requested dates, each against its own baseline.
 
-    The history is pruned to the requested dates and their lookback before the
-    window, and the result is filtered to the requested dates after it.
+    ``dates`` is a frame with ``event_date`` or a list of dates; an empty list
+    raises.  The history is pruned to the requested dates and their lookback
+    before the window, and the result is filtered to the requested dates after it.
     """
     settings = settings or AnomalySettings()
+    if isinstance(dates, list):
+        if not dates:
+            raise ValueError("no dates to score")
+        dates = hourly.sparkSession.createDataFrame([(d,) for d in dates], "event_date date")
     wanted = dates.select("event_date").distinct()
     needed = history_window_for(wanted, settings.lookback_days)
     history = hourly.join(needed, "event_date", "left_semi")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metriclake.functions import epoch_date, epoch_hour, epoch_timestamp, trim_spaces
+from metriclake.functions import codes_where, epoch_date, epoch_hour, epoch_timestamp, trim_spaces
 from metriclake.schema import KEY_COLUMNS, RUN_COLUMN
 from metriclake.settings import QualitySettings
 
@@ -98,8 +98,8 @@ def warning_predicate() -> Column:
     return F.col("event_date") != F.col("_file_date")
 
 
-def _codes(pairs: list[tuple[str, Column]]) -> Column:
-    return F.array_compact(F.array(*[F.when(p, F.lit(code)) for code, p in pairs]))
+def _fires(pred: Column) -> Column:
+    return F.coalesce(pred, F.lit(False))
 
 
 def duplicate_keys(df: DataFrame, run_column: str = RUN_COLUMN) -> DataFrame:
@@ -131,62 +131,86 @@ def with_duplicate_counts(df: DataFrame, run_column: str = RUN_COLUMN) -> DataFr
     return df.join(dups, cond, "left").drop(*[f"_dup_{c}" for c in cols])
 
 
-def with_verdicts(df: DataFrame, settings: QualitySettings | None = None) -> DataFrame:
-    """Add ``_quality_errors``, ``_quality_warnings`` and ``_quality_status``."""
-    settings = settings or QualitySettings()
+def _rules(settings: QualitySettings) -> list[tuple[str, Column]]:
     rules = local_rule_predicates(settings)
     if settings.check_duplicates:
         rules.append(("duplicate_business_key", duplicate_predicate()))
-    errors = _codes(rules)
-    warnings = _codes([(WARNING_CODE, warning_predicate())])
-    return df.withColumns(
-        {"_quality_errors": errors, "_quality_warnings": warnings}
-    ).withColumn(
-        "_quality_status",
-        F.when(F.size("_quality_errors") > 0, F.lit(INVALID))
-        .when(F.size("_quality_warnings") > 0, F.lit(VALID_WITH_WARNING))
-        .otherwise(F.lit(VALID)),
+    return rules
+
+
+def with_flags(df: DataFrame, settings: QualitySettings | None = None) -> DataFrame:
+    """Add ``_valid`` (no hard rule fires) and ``_warns`` (the warning fires) as booleans."""
+    settings = settings or QualitySettings()
+    fired = [_fires(p) for _, p in _rules(settings)]
+    any_error = fired[0]
+    for f in fired[1:]:
+        any_error = any_error | f
+    return df.withColumns({"_valid": ~any_error, "_warns": _fires(warning_predicate())})
+
+
+def with_verdicts(df: DataFrame, settings: QualitySettings | None = None) -> DataFrame:
+    """Add ``_quality_errors``, ``_quality_warnings`` and ``_quality_status`` (and the flags)."""
+    settings = settings or QualitySettings()
+    flagged = with_flags(df, settings)
+    return flagged.withColumns(
+        {
+            "_quality_errors": codes_where(_rules(settings)),
+            "_quality_warnings": codes_where([(WARNING_CODE, warning_predicate())]),
+            "_quality_status": F.when(~F.col("_valid"), F.lit(INVALID))
+            .when(F.col("_warns"), F.lit(VALID_WITH_WARNING))
+            .otherwise(F.lit(VALID)),
+        }
     )
 
 
+def flagged_rows(raw: DataFrame, settings: QualitySettings | None = None) -> DataFrame:
+    """Raw rows with event times, duplicate counts and the ``_valid``/``_warns`` flags only."""
+    settings = settings or QualitySettings()
+    return with_flags(_with_duplicates(normalize_event_time(raw), settings), settings)
+
+
+def _with_duplicates(df: DataFrame, settings: QualitySettings) -> DataFrame:
+    if settings.check_duplicates:
+        return with_duplicate_counts(df)
+    return df.withColumn(DUPLICATE_COUNT, F.lit(None).cast("long"))
+
+
 def silver_candidate(raw: DataFrame, settings: QualitySettings | None = None) -> DataFrame:
     """Validated candidate rows: raw columns plus event times, verdict lists and status."""
     settings = settings or QualitySettings()
-    df = normalize_event_time(raw)
-    if settings.check_duplicates:
-        df = with_duplicate_counts(df)
-    else:
-        df = df.withColumn(DUPLICATE_COUNT, F.lit(None).cast("long"))
-    return with_verdicts(df, settings)
+    return with_verdicts(_with_duplicates(normalize_event_time(raw), settings), settings)
 
 
 def rejected(candidate: DataFrame) -> DataFrame:
     """Rows failing any hard rule."""
-    return candidate.where(F.size("_quality_errors") > 0)
+    return candidate.where(~F.col("_valid"))
 
 
 def accepted(candidate: DataFrame) -> DataFrame:
     """Rows passing every hard rule; warning-only rows stay accepted."""
-    return candidate.where(F.size("_quality_errors") == 0)
+    return candidate.where(F.col("_valid"))
 
 
 def split_sides(candidate: DataFrame) -> DataFrame:
     """Label every candidate row QUARANTINE or ACCEPTED."""
     return candidate.withColumn(
         "side",
-        F.when(F.size("_quality_errors") > 0, F.lit("QUARANTINE")).otherwise(F.lit("ACCEPTED")),
+        F.when(~F.col("_valid"), F.lit("QUARANTINE")).otherwise(F.lit("ACCEPTED")),
     )
 
 
 def quality_summary(candidate: DataFrame, run_column: str = RUN_COLUMN) -> DataFrame:
-    """Per run: input, invalid, warning and date-mismatch counts and the invalid rate."""
+    """Per run: input, invalid, warning and date-mismatch counts and the invalid rate.
+
+    Works on flagged rows (:func:`flagged_rows`) as well as on full candidates.
+    """
     return (
         candidate.groupBy(run_column)
         .agg(
             F.count(F.lit(1)).alias("input_rows"),
-            F.count_if(F.size("_quality_errors") > 0).alias("invalid_rows"),
-            F.count_if(F.size("_quality_warnings") > 0).alias("warning_rows"),
-            F.count_if(F.coalesce(warning_predicate(), F.lit(False))).alias("date_mismatch_rows"),
+            F.count_if(~F.col("_valid")).alias("invalid_rows"),
+            F.count_if(F.col("_warns")).alias("warning_rows"),
+            F.count_if(_fires(warning_predicate())).alias("date_mismatch_rows"),
         )
         .withColumn(
             "invalid_rate",

@@ -18,6 +18,7 @@ from metriclake.functions import trim_spaces
 from metriclake.operators.quality import (
     VALID,
     VALID_WITH_WARNING,
+    WARNING_CODE,
     key_is_valid,
     normalize_event_time,
 )
@@ -59,24 +60,34 @@ def latest_version(df: DataFrame, payload: Sequence[str] = ()) -> DataFrame:
     return df.groupBy(*KEY_COLUMNS).agg(picked).select(*KEY_COLUMNS, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-def silver_rows(candidate: DataFrame, payload: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+def silver_rows(flagged: DataFrame, payload: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """Current Silver: each key's latest version, kept only when it has no row error.
 
-    Keys that fail in every version (NULL parts, blank region, bad epoch) are
-    dropped before ranking; they can never be kept, and they are where a
-    corrupt batch piles rows onto one key.  If the latest version has several
-    rows they are duplicates within one run and all invalid, so the result has
-    one row per kept key.  ``region`` is the trimmed region.
+    ``flagged`` carries the ``_valid`` and ``_warns`` flags
+    (:func:`metriclake.operators.quality.flagged_rows`).  Keys that fail in
+    every version (NULL parts, blank region, bad epoch) are dropped before
+    ranking; they can never be kept, and they are where a corrupt batch piles
+    rows onto one key.  If the latest version has several rows they are
+    duplicates within one run and all invalid, so the result has one row per
+    kept key.  ``region`` is the trimmed region; the error list is empty and
+    the warning list is rebuilt from the flag.
     """
-    keep = list(dict.fromkeys([*payload, "_quality_errors", "_quality_warnings"]))
-    latest = latest_version(candidate.where(key_is_valid()), keep)
+    keep = list(dict.fromkeys([*payload, "_valid", "_warns"]))
+    latest = latest_version(flagged.where(key_is_valid()), keep)
+    warns = F.col("_warns")
     return (
-        latest.where(F.size("_quality_errors") == 0)
-        .withColumn(
-            "_quality_status",
-            F.when(F.size("_quality_warnings") > 0, F.lit(VALID_WITH_WARNING)).otherwise(F.lit(VALID)),
+        latest.where(F.col("_valid"))
+        .withColumns(
+            {
+                "_quality_errors": F.array().cast("array<string>"),
+                "_quality_warnings": F.when(warns, F.array(F.lit(WARNING_CODE))).otherwise(
+                    F.array().cast("array<string>")
+                ),
+                "_quality_status": F.when(warns, F.lit(VALID_WITH_WARNING)).otherwise(F.lit(VALID)),
+            }
         )
         .withColumnRenamed("region_trimmed", "region")
+        .drop("_valid", "_warns")
     )
 
 

@@ -53,7 +53,7 @@ def _run(run_id: str) -> st.Run:
 
 def accepted_runs_latest_first(raw: DataFrame) -> list[str]:
     """Runs that pass the quality gate and touch some event date, most recent first."""
-    gate = q.quality_gate(q.quality_summary(q.silver_candidate(raw))).where(F.col("status") != "FAIL")
+    gate = q.quality_gate(q.quality_summary(q.flagged_rows(raw))).where(F.col("status") != "FAIL")
     dated = v.affected_dates(raw).select(RUN_COLUMN).distinct()
     last = raw.groupBy(RUN_COLUMN).agg(F.max(PROCESSED_COLUMN).alias("_t"))
     rows = gate.join(dated, RUN_COLUMN, "left_semi").join(last, RUN_COLUMN).orderBy(F.desc("_t"), F.desc(RUN_COLUMN))

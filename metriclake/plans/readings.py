@@ -34,7 +34,7 @@ def _candidate(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def current_silver(raw: DataFrame, payload=v.SILVER_COLUMNS) -> DataFrame:
-    return v.silver_rows(q.silver_candidate(raw), payload)
+    return v.silver_rows(q.flagged_rows(raw), payload)
 
 
 def current_hourly(raw: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def silver_snapshot(spark: SparkSession, tables: str) -> DataFrame:
 
 def silver_snapshot_accepted_runs(spark: SparkSession, tables: str) -> DataFrame:
     """Current Silver built only from runs that passed the quality gate."""
-    candidate = _candidate(spark, tables)
+    candidate = q.flagged_rows(_raw(spark, tables))
     settings = QualitySettings()
     passed = (
         q.quality_summary(candidate)
@@ -265,12 +265,12 @@ def anomaly_status(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def multi_date_anomalies(spark: SparkSession, tables: str) -> DataFrame:
-    """Anomaly table over every event date present, each date against its own baseline."""
-    hourly = current_hourly(_raw(spark, tables))
-    dates = hourly.select("event_date").distinct()
-    if not dates.take(1):
-        raise ValueError("no dates to score")
-    return an.multi_date_anomalies(hourly, dates).select(
+    """Anomaly table over every event date present, each date against its own baseline.
+
+    With every date requested there is nothing to prune, so all hourly rows
+    are scored by the one window.
+    """
+    return _scored(spark, tables).select(
         "region", "event_hour_utc", "event_date", "hour_of_day_utc", "baseline_count",
         "volume_robust_z", "signal_robust_z", "anomaly_reasons", "anomaly_status",
     )

@@ -89,9 +89,20 @@ def dataset_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def rebalanced(df: DataFrame, partition_columns: Iterable[str]) -> DataFrame:
+    """Cluster rows by the partition columns before a partitioned write.
+
+    Each partition value then lands in few files instead of one file per
+    task; adaptive execution splits a value that holds too many rows.
+    """
+    return df.hint("rebalance", *partition_columns)
+
+
 def _dynamic_overwrite(df: DataFrame, path: str, partition_columns: Iterable[str]) -> None:
+    partition_columns = list(partition_columns)
     (
-        df.write.mode("overwrite")
+        rebalanced(df, partition_columns)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_columns)
         .parquet(path)

@@ -29,7 +29,20 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
 
 def read_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The raw readings table (received records with lineage)."""
-    return read_table(spark, folder, "tower_readings", RAW_SCHEMA)
+    return spread_thin_scan(read_table(spark, folder, "tower_readings", RAW_SCHEMA))
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores over all cores.
+
+    A table stored as one Parquet row group is read by one task, and every
+    per-row step after it would run on that task alone.  Large tables have
+    more splits than cores and pass through untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_landing_table(spark: SparkSession, folder: str) -> DataFrame:
