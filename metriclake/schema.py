@@ -59,6 +59,16 @@ LANDING_SCHEMA = T.StructType(
     ]
 )
 
+# Schema of Spark's binaryFile source, which names the arrival time modificationTime.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType(), False),
+        T.StructField("modificationTime", T.TimestampType(), False),
+        T.StructField("length", T.LongType(), False),
+        T.StructField("content", T.BinaryType(), True),
+    ]
+)
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType(), True),
