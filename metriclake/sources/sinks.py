@@ -98,15 +98,23 @@ def rebalanced(df: DataFrame, partition_columns: Iterable[str]) -> DataFrame:
     return df.hint("rebalance", *partition_columns)
 
 
-def _dynamic_overwrite(df: DataFrame, path: str, partition_columns: Iterable[str]) -> None:
+def _overwrite_observed(df: DataFrame, path: str, schema: T.StructType, partition_columns: Iterable[str],
+                        metrics: list) -> dict:
+    """Dynamic partition overwrite of ``df``, returning metrics observed while writing.
+
+    The observation sits above the rebalancing exchange, so it is reported
+    even when adaptive execution prunes an empty input.
+    """
     partition_columns = list(partition_columns)
+    obs = Observation()
+    staged = rebalanced(df.select(*schema.fieldNames()), partition_columns).observe(obs, *metrics)
     (
-        rebalanced(df, partition_columns)
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_columns)
         .parquet(path)
     )
+    return obs.get
 
 
 def _partition_folder(path: str, spec: dict[str, object]) -> str:
@@ -149,17 +157,13 @@ def write_runs(df: DataFrame, path: str, schema: T.StructType) -> dict:
 
     spark = df.sparkSession
     latest = last_write_per_run(df)
-    obs = Observation("runs_written")
-    observed = latest.observe(
-        obs,
-        F.count(F.lit(1)).alias("rows"),
-        F.collect_set(F.struct(INGESTION_DATE_COLUMN, RUN_COLUMN)).alias("partitions"),
-    )
     runs = [check_run_id(r[0]) for r in df.select(RUN_COLUMN).distinct().collect()]
     before = stored_partitions(spark, path, schema, [INGESTION_DATE_COLUMN, RUN_COLUMN],
                                F.col(RUN_COLUMN).isin(runs)) if runs else []
-    _dynamic_overwrite(observed.select(*schema.fieldNames()), path, (INGESTION_DATE_COLUMN, RUN_COLUMN))
-    metrics = obs.get
+    metrics = _overwrite_observed(
+        latest, path, schema, (INGESTION_DATE_COLUMN, RUN_COLUMN),
+        [F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(INGESTION_DATE_COLUMN, RUN_COLUMN)).alias("partitions")],
+    )
     written = {(p[INGESTION_DATE_COLUMN], p[RUN_COLUMN]) for p in metrics.get("partitions", [])}
     for day, run in before:
         if (day, run) not in written:
@@ -177,11 +181,10 @@ def replace_run_partitions(df: DataFrame, path: str, schema: T.StructType, run_i
     runs = [check_run_id(r) for r in run_ids]
     before = stored_partitions(spark, path, schema, [INGESTION_DATE_COLUMN, RUN_COLUMN],
                                F.col(RUN_COLUMN).isin(runs)) if runs else []
-    obs = Observation("run_rows")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"),
-                          F.collect_set(F.struct(INGESTION_DATE_COLUMN, RUN_COLUMN)).alias("partitions"))
-    _dynamic_overwrite(observed.select(*schema.fieldNames()), path, (INGESTION_DATE_COLUMN, RUN_COLUMN))
-    metrics = obs.get
+    metrics = _overwrite_observed(
+        df, path, schema, (INGESTION_DATE_COLUMN, RUN_COLUMN),
+        [F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(INGESTION_DATE_COLUMN, RUN_COLUMN)).alias("partitions")],
+    )
     written = {(p[INGESTION_DATE_COLUMN], p[RUN_COLUMN]) for p in metrics.get("partitions", [])}
     for day, run in before:
         if (day, run) not in written:
@@ -193,10 +196,10 @@ def replace_dates(df: DataFrame, path: str, schema: T.StructType, dates: Iterabl
                   date_column: str = "event_date") -> dict:
     """Replace only the given date partitions; dates left without rows are cleared."""
     spark = df.sparkSession
-    obs = Observation("dates_written")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(date_column)).alias("dates"))
-    _dynamic_overwrite(observed.select(*schema.fieldNames()), path, (date_column,))
-    metrics = obs.get
+    metrics = _overwrite_observed(
+        df, path, schema, (date_column,),
+        [F.count(F.lit(1)).alias("rows"), F.collect_set(F.col(date_column)).alias("dates")],
+    )
     written = set(metrics.get("dates", []))
     cleared = sorted(d for d in set(dates) if d not in written)
     for day in cleared:
