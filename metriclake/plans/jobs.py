@@ -51,22 +51,28 @@ def _run(run_id: str) -> st.Run:
     return st.Run(run_id=run_id, clock=CLOCK)
 
 
-def accepted_runs_latest_first(raw: DataFrame) -> list[str]:
-    """Runs that pass the quality gate and touch some event date, most recent first."""
-    gate = q.quality_gate(q.quality_summary(q.flagged_rows(raw))).where(F.col("status") != "FAIL")
+def default_run(raw: DataFrame) -> str:
+    """The most recent run that passes the gate and touches some date, else the most recent dated run."""
     dated = v.affected_dates(raw).select(RUN_COLUMN).distinct()
+    gate = q.quality_gate(q.quality_summary(q.flagged_rows(raw))).select(
+        RUN_COLUMN, (F.col("status") != "FAIL").alias("_passes")
+    )
     last = raw.groupBy(RUN_COLUMN).agg(F.max(PROCESSED_COLUMN).alias("_t"))
-    rows = gate.join(dated, RUN_COLUMN, "left_semi").join(last, RUN_COLUMN).orderBy(F.desc("_t"), F.desc(RUN_COLUMN))
-    return [r[RUN_COLUMN] for r in rows.select(RUN_COLUMN).limit(1).collect()]
+    ranked = (
+        gate.join(dated, RUN_COLUMN, "left_semi")
+        .join(last, RUN_COLUMN)
+        .orderBy(F.desc("_passes"), F.desc("_t"), F.desc(RUN_COLUMN))
+        .select(RUN_COLUMN)
+        .limit(1)
+        .collect()
+    )
+    if not ranked:
+        raise LookupError("no run touches any event date")
+    return ranked[0][RUN_COLUMN]
 
 
 def _default_run(raw: DataFrame, run_id: str | None) -> str:
-    if run_id:
-        return run_id
-    runs = accepted_runs_latest_first(raw)
-    if not runs:
-        raise LookupError("no run passes the quality gate")
-    return runs[0]
+    return run_id or default_run(raw)
 
 
 def bronze_ingest(spark: SparkSession, tables: str, run_id: str = "manual-ingest") -> DataFrame:
@@ -104,7 +110,10 @@ def silver_incremental(spark: SparkSession, tables: str, run_id: str | None = No
     layout = _setup(spark, "silver")
     raw = read_readings(spark, tables)
     run = _run(_default_run(raw, run_id))
-    execute_stage(spark, layout, run.run_id, "silver", lambda: st.silver_incremental(raw, layout, run))
+    try:
+        execute_stage(spark, layout, run.run_id, "silver", lambda: st.silver_incremental(raw, layout, run))
+    except st.QualityGateError:
+        pass  # the gate blocked the run: Silver stays as it was
     return st.stored(spark, layout.silver, SILVER_SCHEMA).select(
         "region", "tower_id", "timestamp", "signal_strength", "data_volume_mb", "event_timestamp_utc",
         "event_hour_utc", "event_date", RUN_COLUMN, "_quality_status",
