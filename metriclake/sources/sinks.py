@@ -157,15 +157,16 @@ def write_runs(df: DataFrame, path: str, schema: T.StructType) -> dict:
 
     spark = df.sparkSession
     latest = last_write_per_run(df)
-    runs = [check_run_id(r[0]) for r in df.select(RUN_COLUMN).distinct().collect()]
-    before = stored_partitions(spark, path, schema, [INGESTION_DATE_COLUMN, RUN_COLUMN],
-                               F.col(RUN_COLUMN).isin(runs)) if runs else []
     metrics = _overwrite_observed(
         latest, path, schema, (INGESTION_DATE_COLUMN, RUN_COLUMN),
         [F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(INGESTION_DATE_COLUMN, RUN_COLUMN)).alias("partitions")],
     )
     written = {(p[INGESTION_DATE_COLUMN], p[RUN_COLUMN]) for p in metrics.get("partitions", [])}
-    for day, run in before:
+    runs = sorted({check_run_id(run) for _, run in written})
+    # The written runs' partitions under other ingestion dates are older writes: clear them.
+    stale = stored_partitions(spark, path, schema, [INGESTION_DATE_COLUMN, RUN_COLUMN],
+                              F.col(RUN_COLUMN).isin(runs)) if runs else []
+    for day, run in stale:
         if (day, run) not in written:
             clear_partition(schema, spark, path, {INGESTION_DATE_COLUMN: day, RUN_COLUMN: run})
     return {"rows": int(metrics.get("rows", 0)), "partitions": sorted(written)}
