@@ -10,21 +10,33 @@ ZERO_GAP = 1e-9
 Z_SCALE = 0.6745
 
 
-def _lower_middle(sorted_values: Column) -> Column:
+def _lower_middle(sorted_values: Column, n: Column) -> Column:
     # Sorted element (n + 1) div 2, counting from 1; NULL for an empty array.
-    index = ((F.size(sorted_values) - F.lit(1)) / F.lit(2)).cast("int")
-    return F.when(F.size(sorted_values) > 0, F.get(sorted_values, index))
+    return F.when(n > 0, F.get(sorted_values, ((n - F.lit(1)) / F.lit(2)).cast("int")))
 
 
 def lower_median(values: Column) -> Column:
-    """Lower median of an array: NaN sorts above all numbers, NULLs are ignored."""
-    return _lower_middle(F.array_sort(F.array_compact(values)))
+    """Lower median of an array without NULLs; NaN sorts above all numbers.
+
+    ``sort_array`` runs in generated code (``array_sort`` takes an
+    interpreted comparator).
+    """
+    return _lower_middle(F.sort_array(values), F.size(values))
+
+
+def absolute_deviations(values: Column, median: Column) -> Column:
+    """``|x - median|`` for every element, with the median evaluated once per array.
+
+    The median rides along in a zipped array, so the optimizer cannot inline
+    its expression into the per-element lambda.
+    """
+    pairs = F.arrays_zip(values.alias("x"), F.array_repeat(median, F.size(values)).alias("m"))
+    return F.transform(pairs, lambda p: F.abs(p["x"] - p["m"]))
 
 
 def median_absolute_deviation(values: Column, median: Column) -> Column:
-    """Lower median of ``|x - median|`` over an array."""
-    deviations = F.transform(F.array_compact(values), lambda x: F.abs(x - median))
-    return _lower_middle(F.array_sort(deviations))
+    """Lower median of ``|x - median|`` over an array without NULLs."""
+    return lower_median(absolute_deviations(values, median))
 
 
 def robust_z(value: Column, median: Column, mad: Column) -> Column:

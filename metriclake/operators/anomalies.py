@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metriclake.functions import codes_where, hour_of_day, lower_median, median_absolute_deviation, robust_z
+from metriclake.functions import codes_where, hour_of_day, lower_median, robust_z
+from metriclake.functions.stats import absolute_deviations
 from metriclake.schema import ANOMALY_METRICS
 from metriclake.settings import AnomalySettings
 
@@ -60,16 +61,23 @@ def with_history(hourly: DataFrame, lookback_days: int = 28) -> DataFrame:
 def with_baseline(hourly: DataFrame, lookback_days: int = 28) -> DataFrame:
     """Add each metric's lower median and MAD; rows without history get count 0 and NULLs.
 
-    Medians and MADs keep their metric's type.
+    Medians and MADs keep their metric's type.  Sorted baselines, medians and
+    deviations are separate columns, each referenced more than once, so the
+    optimizer keeps them as computed values instead of inlining and re-sorting.
     """
     df = with_history(hourly, lookback_days)
-    for prefix, metric in ANOMALY_METRICS.items():
-        history = F.col(f"_{prefix}_history")
-        df = df.withColumn(f"{prefix}_median", lower_median(history))
-        df = df.withColumn(
-            f"{prefix}_mad", median_absolute_deviation(history, F.col(f"{prefix}_median"))
-        )
-    return df
+    n = F.col("baseline_count")
+    df = df.withColumns({f"_{p}_sorted": F.sort_array(f"_{p}_history") for p in ANOMALY_METRICS})
+    df = df.withColumns(
+        {f"{p}_median": F.when(n > 0, F.get(f"_{p}_sorted", ((n - 1) / 2).cast("int"))) for p in ANOMALY_METRICS}
+    )
+    df = df.withColumns(
+        {f"_{p}_deviations": F.sort_array(absolute_deviations(F.col(f"_{p}_sorted"), F.col(f"{p}_median")))
+         for p in ANOMALY_METRICS}
+    )
+    return df.withColumns(
+        {f"{p}_mad": F.when(n > 0, F.get(f"_{p}_deviations", ((n - 1) / 2).cast("int"))) for p in ANOMALY_METRICS}
+    )
 
 
 def baseline_points(hourly: DataFrame, metric_prefix: str = "volume", lookback_days: int = 28) -> DataFrame:
