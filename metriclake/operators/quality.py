@@ -308,3 +308,17 @@ def duplicates_in_run(raw: DataFrame, run_column: str = RUN_COLUMN) -> DataFrame
             F.col(DUPLICATE_COUNT).alias("key_count"),
         )
     )
+
+
+def rejects_by_source(candidate: DataFrame, run_column: str = RUN_COLUMN) -> DataFrame:
+    """Rejected rows per source file and failed rule, with the run that read the file.
+
+    A row failing several rules counts once under each.  The error lists are
+    exploded only for rejected rows, and the counts combine map-side.
+    """
+    return (
+        candidate.where(~F.col("_valid"))
+        .select("_source_file", run_column, F.explode("_quality_errors").alias("rule"))
+        .groupBy("_source_file", run_column, "rule")
+        .agg(F.count(F.lit(1)).alias("rejected_rows"))
+    )

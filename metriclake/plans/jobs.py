@@ -32,6 +32,7 @@ from metriclake.schema import (
     SILVER_SCHEMA,
 )
 from metriclake.session import new_workspace, use_utc
+from metriclake.settings import QualitySettings
 from metriclake.sources.sinks import Layout, append, write_runs
 from metriclake.sources.tables import read_landing_table, read_manifest, read_readings, read_run_log
 
@@ -52,20 +53,23 @@ def _run(run_id: str) -> st.Run:
 
 
 def default_run(raw: DataFrame) -> str:
-    """The most recent run that passes the gate and touches some date, else the most recent dated run."""
-    dated = v.affected_dates(raw).select(RUN_COLUMN).distinct()
-    gate = q.quality_gate(q.quality_summary(q.flagged_rows(raw))).select(
-        RUN_COLUMN, (F.col("status") != "FAIL").alias("_passes")
-    )
-    last = raw.groupBy(RUN_COLUMN).agg(F.max(PROCESSED_COLUMN).alias("_t"))
-    ranked = (
-        gate.join(dated, RUN_COLUMN, "left_semi")
-        .join(last, RUN_COLUMN)
-        .orderBy(F.desc("_passes"), F.desc("_t"), F.desc(RUN_COLUMN))
-        .select(RUN_COLUMN)
-        .limit(1)
-        .collect()
+    """The most recent run that passes the gate and touches some date, else the most recent dated run.
+
+    One aggregation per run gives the invalid rate, whether any row has an
+    event date, and the last processing time.
+    """
+    settings = QualitySettings()
+    per_run = (
+        q.flagged_rows(raw, settings)
+        .groupBy(RUN_COLUMN)
+        .agg(
+            (F.count_if(~F.col("_valid")) / F.count(F.lit(1)) < settings.failure_rate).alias("_passes"),
+            F.count_if(F.col("event_date").isNotNull()).alias("_dated"),
+            F.max(PROCESSED_COLUMN).alias("_t"),
+        )
+        .where(F.col("_dated") > 0)
     )
+    ranked = per_run.orderBy(F.desc("_passes"), F.desc("_t"), F.desc(RUN_COLUMN)).select(RUN_COLUMN).limit(1).collect()
     if not ranked:
         raise LookupError("no run touches any event date")
     return ranked[0][RUN_COLUMN]

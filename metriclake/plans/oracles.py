@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what a query returns, one ``.sql`` file per query.
+"""DuckDB statements of what queries return, one ``.sql`` file per query.
 
 The files in ``sql/`` are independent restatements of the queries' results
 over the same tables registered as DuckDB views under their table names.

@@ -86,6 +86,11 @@ def quarantine_split(spark: SparkSession, tables: str) -> DataFrame:
     return q.split_sides(_candidate(spark, tables)).select(*ROW_ID, "side", "_quality_errors")
 
 
+def quarantine_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected rows per source file, run and rule: which feeds send which faults."""
+    return q.rejects_by_source(_candidate(spark, tables))
+
+
 def duplicates_in_run(spark: SparkSession, tables: str) -> DataFrame:
     """Keys repeated within a run, with their row counts."""
     return q.duplicates_in_run(_raw(spark, tables))
