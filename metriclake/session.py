@@ -35,3 +35,33 @@ def shared_folder(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared folder for one job run's tables."""
     return f"{shared_folder(spark)}/metriclake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+# Session settings for large runs.  Adaptive execution re-plans joins from
+# measured sizes (so small sides are broadcast only when they are small),
+# splits skewed join and rebalance partitions, and coalesces small shuffle
+# partitions; input splits and shuffle targets are sized so a task's data
+# fits comfortably in executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_cluster_settings(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """Apply :data:`CLUSTER_SETTINGS`; ``shuffle_partitions`` sets the initial shuffle width.
+
+    With adaptive coalescing the initial width can be generous (a few times
+    the cluster's cores); Spark merges what turns out small.
+    """
+    for key, value in CLUSTER_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return spark

@@ -160,3 +160,19 @@ def test_flags_agree_with_lists(spark, tmp_path):
     cand = q.silver_candidate(raw_frame(spark, rows))
     mismatched = cand.where(F.col("_valid") != (F.size("_quality_errors") == 0)).count()
     assert mismatched == 0
+
+
+def test_cluster_settings_apply(spark):
+    from metriclake.session import CLUSTER_SETTINGS, apply_cluster_settings
+
+    before = {k: spark.conf.get(k, None) for k in [*CLUSTER_SETTINGS, "spark.sql.shuffle.partitions"]}
+    try:
+        apply_cluster_settings(spark, shuffle_partitions=12)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "12"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
