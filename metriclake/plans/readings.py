@@ -131,7 +131,8 @@ def latest_version(spark: SparkSession, tables: str) -> DataFrame:
 
 def silver_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Current Silver over all history."""
-    return current_silver(_raw(spark, tables)).select(
+    payload = (*ROLLUP_PAYLOAD, RUN_COLUMN)
+    return current_silver(_raw(spark, tables), payload).select(
         "region", "tower_id", "timestamp", "signal_strength", "data_volume_mb",
         "event_hour_utc", "event_date", RUN_COLUMN, "_quality_status",
     )
