@@ -17,7 +17,6 @@ from metriclake.jobs import stages as st
 from metriclake.jobs.audit_log import execute_stage
 from metriclake.operators import audit as au
 from metriclake.operators import quality as q
-from metriclake.operators import versions as v
 from metriclake.schema import (
     ANOMALY_SCHEMA,
     GOLD_DAILY_SCHEMA,
