@@ -42,6 +42,43 @@ def daily_rollup(silver: DataFrame) -> DataFrame:
     return silver.where(F.col("event_date").isNotNull()).groupBy("region", "event_date").agg(*measures())
 
 
+def fine_measures(silver: DataFrame) -> DataFrame:
+    """Partial measures per (region, hour, date, tower): the common input of both grains.
+
+    Its grouping columns cannot be pruned, so the hourly and daily rollups
+    built from it share one computation of Silver and one shuffle.
+    """
+    return (
+        silver.where(F.col("event_hour_utc").isNotNull())
+        .groupBy("region", "event_hour_utc", "event_date", "tower_id")
+        .agg(
+            F.sum("data_volume_mb").alias("_volume"),
+            F.sum("signal_strength").alias("_signal_sum"),
+            F.count("signal_strength").alias("_signal_count"),
+            F.count(F.lit(1)).alias("_rows"),
+        )
+    )
+
+
+def _from_fine(fine: DataFrame, keys: Sequence[str], towers: Column) -> DataFrame:
+    return fine.groupBy(*keys).agg(
+        F.sum("_volume").alias("total_data_volume_mb"),
+        (F.sum("_signal_sum") / F.sum("_signal_count")).alias("average_signal_strength"),
+        F.sum("_rows").alias("record_count"),
+        towers.alias("distinct_tower_count"),
+    )
+
+
+def hourly_from_fine(fine: DataFrame) -> DataFrame:
+    """Hourly measures from :func:`fine_measures` (one fine row per tower and hour)."""
+    return _from_fine(fine, ("region", "event_hour_utc", "event_date"), F.count("tower_id"))
+
+
+def daily_from_fine(fine: DataFrame) -> DataFrame:
+    """Daily measures from :func:`fine_measures`; towers are counted distinct over the day."""
+    return _from_fine(fine, ("region", "event_date"), F.count_distinct("tower_id"))
+
+
 def stamp_updated(df: DataFrame, clock: dt.datetime) -> DataFrame:
     """Add ``_updated_timestamp_utc`` from the run clock."""
     from metriclake.functions.time import utc_literal

@@ -299,7 +299,8 @@ def _published_and_current(spark: SparkSession, tables: str, published_at: dt.da
     raw = _raw(spark, tables)
     current = current_silver(raw, ROLLUP_PAYLOAD)
     earlier = current_silver(raw.where(F.col(PROCESSED_COLUMN) < utc_literal(published_at)), ROLLUP_PAYLOAD)
-    return current, ro.hourly_rollup(earlier), ro.daily_rollup(earlier)
+    fine = ro.fine_measures(earlier)
+    return current, ro.hourly_from_fine(fine), ro.daily_from_fine(fine)
 
 
 def reconcile_groups(spark: SparkSession, tables: str, published_at: dt.datetime = GOLD_PUBLISHED_AT) -> DataFrame:
