@@ -63,7 +63,7 @@ def fine_measures(silver: DataFrame) -> DataFrame:
 def _from_fine(fine: DataFrame, keys: Sequence[str], towers: Column) -> DataFrame:
     return fine.groupBy(*keys).agg(
         F.sum("_volume").alias("total_data_volume_mb"),
-        (F.sum("_signal_sum") / F.sum("_signal_count")).alias("average_signal_strength"),
+        F.try_divide(F.sum("_signal_sum"), F.sum("_signal_count")).alias("average_signal_strength"),
         F.sum("_rows").alias("record_count"),
         towers.alias("distinct_tower_count"),
     )
