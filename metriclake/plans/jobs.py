@@ -155,7 +155,7 @@ def full_history_rebuild(spark: SparkSession, tables: str) -> DataFrame:
 def _rebuilt(spark: SparkSession, tables: str, label: str) -> tuple[Layout, DataFrame]:
     layout = _setup(spark, label)
     raw = read_readings(spark, tables)
-    st.full_history_rebuild(raw, layout, _run("rebuild"))
+    st.full_history_rebuild(raw, layout, _run("rebuild"), score_anomalies=False)
     return layout, raw
 
 
