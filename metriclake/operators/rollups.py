@@ -100,17 +100,18 @@ def daily_volume_pivot(daily: DataFrame, dates: Sequence[dt.date] | None = None)
     return pivoted.agg(F.sum("total_data_volume_mb"))
 
 
-# Natural preview order of each stored dataset.
+# Natural preview order of each stored dataset (ascending, NULLs first).  Raw rows
+# are ordered by partition and then key, so a preview reads like the stored layout.
 NATURAL_ORDER = {
     "bronze": ("_ingestion_date", "_run_id", "region", "tower_id", "timestamp"),
-    "silver": ("event_date", "region", "tower_id", "timestamp"),
-    "quarantine": ("_ingestion_date", "_run_id", "region", "tower_id", "timestamp"),
-    "gold_hourly": ("event_date", "event_hour_utc", "region"),
+    "silver": ("event_timestamp_utc", "region", "tower_id"),
+    "quarantine": ("timestamp", "region", "tower_id"),
+    "gold_hourly": ("event_hour_utc", "region"),
     "gold_daily": ("event_date", "region"),
-    "run_log": ("started_timestamp_utc", "run_id", "stage"),
-    "quality_log": ("check_timestamp_utc", "run_id", "check_name"),
-    "manifest": ("event_timestamp_utc", "source_sha256", "status"),
-    "anomalies": ("event_date", "event_hour_utc", "region"),
+    "run_log": ("started_timestamp_utc", "stage"),
+    "quality_log": ("check_timestamp_utc", "stage", "check_name"),
+    "manifest": ("event_timestamp_utc", "processing_date", "run_id"),
+    "anomalies": ("event_hour_utc", "region"),
 }
 
 

@@ -140,3 +140,11 @@ def test_daily_volume_pivot_has_a_column_per_date(spark):
     rows = [reading(), reading(timestamp=BASE_EPOCH + 86400)]
     pivot = ro.daily_volume_pivot(ro.daily_rollup(silver(spark, rows)))
     assert pivot.columns == ["region", "2025-07-23", "2025-07-24"]
+
+
+def test_every_dataset_has_a_preview_order(spark):
+    df = spark.createDataFrame([(2, "b"), (1, "a"), (None, "c")], "stage_order int, stage string")
+    for dataset in ro.NATURAL_ORDER:
+        assert ro.ordered_preview(df, dataset, 2).count() == 2
+    logs = spark.createDataFrame([(3, "x"), (1, "y")], "started_timestamp_utc int, stage string")
+    assert [r[0] for r in ro.ordered_preview(logs, "run_log").collect()] == [1, 3]
