@@ -122,4 +122,4 @@ def ordered_preview(df: DataFrame, dataset: str, n: int = 20) -> DataFrame:
     top-k (``TakeOrderedAndProject``), so only ``n`` rows per task move.
     """
     order = [F.col(c).asc_nulls_first() for c in NATURAL_ORDER[dataset] if c in df.columns]
-    return df.orderBy(*order).limit(n)
+    return df.orderBy(*order).limit(n) if order else df.limit(n)
