@@ -231,14 +231,18 @@ def _failed_run(raw: DataFrame, run_log: DataFrame) -> str:
 
 
 def daily_run_all_stages(spark: SparkSession, tables: str, run_id: str = "daily-run") -> DataFrame:
-    """The daily run over the landing folder with the existing manifest and raw history; its run-log rows."""
+    """The daily run over the landing folder with the existing manifest, run log and raw history.
+
+    Returns the run-log rows of this run, appended after the imported history.
+    """
     layout = _setup(spark, "daily")
+    append(read_run_log(spark, tables), layout.run_log, RUN_LOG_SCHEMA)
     try:
         pl.daily_run(read_landing_table(spark, tables), layout, _run(run_id), manifest=read_manifest(spark, tables),
                      imported=read_readings(spark, tables))
     except (st.ReconciliationError, st.QualityGateError, st.LandingError, LookupError):
         pass
-    return st.stored(spark, layout.run_log, RUN_LOG_SCHEMA)
+    return st.stored(spark, layout.run_log, RUN_LOG_SCHEMA).where(F.col("run_id") == run_id)
 
 
 def quality_log_append(spark: SparkSession, tables: str, run_id: str | None = None) -> DataFrame:
