@@ -79,6 +79,46 @@ def daily_from_fine(fine: DataFrame) -> DataFrame:
     return _from_fine(fine, ("region", "event_date"), F.count_distinct("tower_id"))
 
 
+def _count_towers(df: DataFrame, name: str) -> DataFrame:
+    return df.groupBy("region", "event_date").agg(F.count(F.lit(1)).alias(name))
+
+
+def tower_availability(silver: DataFrame, lookback_days: int = 28) -> DataFrame:
+    """Per region and date: towers seen in the lookback, towers active that day, and silent ones.
+
+    A total outage raises no anomaly because only hours with rows are scored;
+    this counts the towers that went quiet.  Each (region, tower, day) is
+    expanded to the ``lookback_days`` following dates on which it is
+    expected, so the work is bounded by ``lookback_days`` times the tower-day
+    table and no pair of rows within a group is formed.
+    """
+    active = silver.where(F.col("event_date").isNotNull()).select("region", "tower_id", "event_date").distinct()
+    expected = (
+        active.select(
+            "region",
+            "tower_id",
+            F.explode(F.sequence(F.date_add("event_date", 1), F.date_add("event_date", lookback_days))).alias(
+                "event_date"
+            ),
+        )
+        .distinct()
+        .join(active.select("region", "event_date").distinct(), ["region", "event_date"], "left_semi")
+    )
+    silent = expected.join(active, ["region", "tower_id", "event_date"], "left_anti")
+    return (
+        _count_towers(active, "active_towers")
+        .join(_count_towers(expected, "expected_towers"), ["region", "event_date"], "left")
+        .join(_count_towers(silent, "silent_towers"), ["region", "event_date"], "left")
+        .select(
+            "region",
+            "event_date",
+            F.coalesce("expected_towers", F.lit(0)).alias("expected_towers"),
+            "active_towers",
+            F.coalesce("silent_towers", F.lit(0)).alias("silent_towers"),
+        )
+    )
+
+
 def stamp_updated(df: DataFrame, clock: dt.datetime) -> DataFrame:
     """Add ``_updated_timestamp_utc`` from the run clock."""
     from metriclake.functions.time import utc_literal

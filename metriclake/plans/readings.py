@@ -209,6 +209,11 @@ def daily_rollup(spark: SparkSession, tables: str) -> DataFrame:
     return ro.daily_rollup(current_silver(_raw(spark, tables), ROLLUP_PAYLOAD))
 
 
+def tower_availability(spark: SparkSession, tables: str) -> DataFrame:
+    """Per region and date: towers expected from the last 28 days, active, and silent."""
+    return ro.tower_availability(current_silver(_raw(spark, tables), ROLLUP_PAYLOAD), AnomalySettings().lookback_days)
+
+
 def daily_volume_pivot(spark: SparkSession, tables: str) -> DataFrame:
     """Region-by-date matrix of daily total volume."""
     return ro.daily_volume_pivot(ro.daily_rollup(current_silver(_raw(spark, tables), ROLLUP_PAYLOAD)))

@@ -148,3 +148,17 @@ def test_every_dataset_has_a_preview_order(spark):
         assert ro.ordered_preview(df, dataset, 2).count() == 2
     logs = spark.createDataFrame([(3, "x"), (1, "y")], "started_timestamp_utc int, stage string")
     assert [r[0] for r in ro.ordered_preview(logs, "run_log").collect()] == [1, 3]
+
+
+def test_tower_availability_counts_silent_towers(spark):
+    day = 86400
+    rows = [reading(tower_id=t, timestamp=BASE_EPOCH) for t in (1, 2, 3)]
+    rows += [reading(tower_id=1, timestamp=BASE_EPOCH + day), reading(tower_id=4, timestamp=BASE_EPOCH + day)]
+    rows += [reading(tower_id=1, timestamp=BASE_EPOCH + 30 * day)]
+    got = {r["event_date"]: (r["expected_towers"], r["active_towers"], r["silent_towers"])
+           for r in ro.tower_availability(silver(spark, rows)).collect()}
+    assert got == {
+        dt.date(2025, 7, 23): (0, 3, 0),
+        dt.date(2025, 7, 24): (3, 2, 2),
+        dt.date(2025, 8, 22): (0, 1, 0),  # last seen 07-24, outside the 28 days before
+    }
