@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import metriclake
@@ -46,3 +47,15 @@ def written(df: DataFrame, label: str) -> DataFrame:
     path = new_workspace(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with a number for each row, and the name of that column.
+
+    The numbers follow the order of the input partitions, so they are the same
+    each time a table of files is read; they are not for results of a shuffle.
+    """
+    name = "row"
+    while name in df.columns:
+        name += "_"
+    return df.withColumn(name, F.monotonically_increasing_id()), name

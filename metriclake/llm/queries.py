@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metriclake.llm import html_text, packing, simhash, topk, url_filter
+from metriclake.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    license_scan,
+    line_dedup,
+    packing,
+    quality_model,
+    simhash,
+    topk,
+    url_filter,
+)
 
 URL_RULES = (
     url_filter.Rule("org/", "allow"),
@@ -27,6 +38,40 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.extract_main_text(_table(spark, folder, "pages"))
 
 
+def _held_out() -> Column:
+    """The quarter of documents that no model learns languages from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones that are not held out."""
+    documents = _table(spark, folder, "documents")
+    learned = language_id.fit_languages(documents.where(~_held_out()), sample_by=F.col("doc_id"))
+    found = language_id.identify_languages(documents, learned)
+    return found.withColumn("held_out", _held_out())
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the lines that no earlier line resembles, and how many were dropped."""
+    return line_dedup.drop_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "lines_dropped")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds."""
+    return decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a document that is the notice of a known licence."""
+    return license_scan.scan_licenses(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good and not toxic."""
+    good = _table(spark, folder, "labels").where("quality = 1 and toxic = 0")
+    return quality_model.score_quality(_table(spark, folder, "documents"), good)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its SimHash fingerprint (hexadecimal) and the smallest id of its group."""
     groups = simhash.simhash_groups(_table(spark, folder, "documents"), words=3, max_bits=2)

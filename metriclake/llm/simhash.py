@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
-from metriclake.llm.batches import Batches, map_batches, slices, utf8, written
+from metriclake.llm.batches import Batches, map_batches, numbered, slices, utf8, written
 from metriclake.llm.components import connected_components
 
 HASH_SEED = 42
@@ -114,3 +114,15 @@ def simhash_groups(
     groups = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     names = named.join(groups, "component").select("fingerprint", "component_id")
     return prints.join(names, "fingerprint").select(id_col, "fingerprint", "component_id")
+
+
+def one_per_group(
+    docs: DataFrame, text_col: str = "text", words: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """The first row, with all columns, of every group that :func:`simhash_groups` finds.
+
+    ``docs`` must be a table of files, whose rows keep their order.
+    """
+    rows, row = numbered(docs)
+    groups = simhash_groups(rows, row, text_col, words, max_bits)
+    return rows.join(groups.where(F.col(row) == F.col("component_id")).select(row), row, "left_semi").drop(row)
