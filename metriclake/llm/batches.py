@@ -59,3 +59,11 @@ def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     while name in df.columns:
         name += "_"
     return df.withColumn(name, F.monotonically_increasing_id()), name
+
+
+ROWS_TO_BROADCAST = 2_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """A written table of a few numbers per row for a join: broadcast up to a number of rows, else as Spark chooses."""
+    return F.broadcast(df) if df.count() <= ROWS_TO_BROADCAST else df
