@@ -32,7 +32,7 @@ def utf8(batch: pa.RecordBatch, name: str) -> list[bytes | None]:
     return batch.column(name).cast(pa.large_binary()).to_pylist()
 
 
-def slices(batch: pa.RecordBatch, rows: int = 256) -> Batches:
+def slices(batch: pa.RecordBatch, rows: int = 64) -> Batches:
     """A batch in pieces of at most ``rows`` rows, so that Python holds few long texts at once."""
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)

@@ -21,8 +21,8 @@ from metriclake.llm.batches import Batches, map_batches, slices, written
 
 ORDER = 4
 BITS = 16
-TEXT_AT_ONCE = 1 << 20
-GRAMS_AT_ONCE = 1 << 22
+TEXT_AT_ONCE = 1 << 18
+GRAMS_AT_ONCE = 1 << 20
 UNIFORM = -float(BITS)  # log2 probability of a character that was never seen
 
 

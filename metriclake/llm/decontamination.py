@@ -22,7 +22,7 @@ PASSAGE_WORDS = 64
 BLOCK_ITEMS = 8
 COARSE_BLOCKS = 32
 PASSAGES_AT_ONCE = 512
-TOKENS_KEPT = 1_000_000
+TOKENS_KEPT = 300_000
 SHINGLE = 5
 CHARACTERS_IN_AN_INDEX = 16_000_000
 K1, B = 1.2, 0.75

@@ -14,9 +14,9 @@ from tokenizers import Tokenizer
 
 from metriclake.llm.batches import Batches, map_batches, slices
 
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 LOOK_AHEAD = 256
-TOKENS_AHEAD = 1 << 22
+TOKENS_AHEAD = 1 << 20
 
 
 class WordTokenizer:

@@ -15,7 +15,7 @@ from metriclake.llm.batches import Batches, map_batches, numbered, slices, utf8,
 from metriclake.llm.components import connected_components
 
 HASH_SEED = 42
-SHINGLES_AT_ONCE = 1 << 16
+SHINGLES_AT_ONCE = 1 << 14
 
 
 def fingerprint(text: bytes | None, words: int = 3) -> int:
