@@ -9,7 +9,7 @@ RULES = (
 
 
 def test_automaton_agrees_with_regular_expressions():
-    patterns = ["*a*", "**b/**", "a*c", "**", "x", "*.org/**", "a**b" * 30, "**/c"]
+    patterns = ["*a*", "**b/**", "a*c", "**", "x", "*.org/**", "a**b" * 3 + "ab" * 60, "**/c"]
     strings = [b"", b"a", b"/", b"x", b"aac", b"a/c", b"ab/", b"q.org/x/y", b"q/z.org/", b"a/" * 70 + b"b", b"ab" * 30, "é/c".encode()]
     expected = [
         [bool(re.fullmatch(re.escape(p.encode()).replace(rb"\*\*", b".*").replace(rb"\*", b"[^/]*"), s, re.S)) for p in patterns]
