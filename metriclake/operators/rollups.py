@@ -87,12 +87,14 @@ def tower_availability(silver: DataFrame, lookback_days: int = 28) -> DataFrame:
     """Per region and date: towers seen in the lookback, towers active that day, and silent ones.
 
     A total outage raises no anomaly because only hours with rows are scored;
-    this counts the towers that went quiet.  Each (region, tower, day) is
+    this counts the towers that went quiet, also on days without any row of
+    the region, up to the last date of the table.  Each (region, tower, day) is
     expanded to the ``lookback_days`` following dates on which it is
     expected, so the work is bounded by ``lookback_days`` times the tower-day
     table and no pair of rows within a group is formed.
     """
     active = silver.where(F.col("event_date").isNotNull()).select("region", "tower_id", "event_date").distinct()
+    last = active.agg(F.max("event_date").alias("_last"))
     expected = (
         active.select(
             "region",
@@ -102,18 +104,19 @@ def tower_availability(silver: DataFrame, lookback_days: int = 28) -> DataFrame:
             ),
         )
         .distinct()
-        .join(active.select("region", "event_date").distinct(), ["region", "event_date"], "left_semi")
+        .join(F.broadcast(last), F.col("event_date") <= F.col("_last"))  # one row
+        .drop("_last")
     )
     silent = expected.join(active, ["region", "tower_id", "event_date"], "left_anti")
     return (
         _count_towers(active, "active_towers")
-        .join(_count_towers(expected, "expected_towers"), ["region", "event_date"], "left")
+        .join(_count_towers(expected, "expected_towers"), ["region", "event_date"], "full")
         .join(_count_towers(silent, "silent_towers"), ["region", "event_date"], "left")
         .select(
             "region",
             "event_date",
             F.coalesce("expected_towers", F.lit(0)).alias("expected_towers"),
-            "active_towers",
+            F.coalesce("active_towers", F.lit(0)).alias("active_towers"),
             F.coalesce("silent_towers", F.lit(0)).alias("silent_towers"),
         )
     )

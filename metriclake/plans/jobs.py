@@ -113,10 +113,7 @@ def silver_incremental(spark: SparkSession, tables: str, run_id: str | None = No
     layout = _setup(spark, "silver")
     raw = read_readings(spark, tables)
     run = _run(_default_run(raw, run_id))
-    try:
-        execute_stage(spark, layout, run.run_id, "silver", lambda: st.silver_incremental(raw, layout, run))
-    except st.QualityGateError:
-        pass  # the gate blocked the run: Silver stays as it was
+    execute_stage(spark, layout, run.run_id, "silver", lambda: st.silver_incremental(raw, layout, run))
     return st.stored(spark, layout.silver, SILVER_SCHEMA).select(
         "region", "tower_id", "timestamp", "signal_strength", "data_volume_mb", "event_timestamp_utc",
         "event_hour_utc", "event_date", RUN_COLUMN, "_quality_status",
@@ -187,16 +184,17 @@ def anomaly_rescore_after_correction(spark: SparkSession, tables: str, run_id: s
     )
 
 
-def date_partition_overwrite(spark: SparkSession, tables: str, last_runs: int = 3) -> DataFrame:
-    """Silver as of the day before the last runs, then those runs applied one by one; rows per date."""
+def date_partition_overwrite(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver after every run has replaced its dates, in processing order; rows per date.
+
+    Each run sees the history up to its own last record only.
+    """
     layout = _setup(spark, "dates")
     raw = read_readings(spark, tables)
     order = raw.groupBy(RUN_COLUMN).agg(F.max(PROCESSED_COLUMN).alias("_t")).orderBy("_t", RUN_COLUMN)
-    runs = [r[RUN_COLUMN] for r in order.collect()]
-    head, tail = runs[:-last_runs], runs[-last_runs:]
-    st.full_history_rebuild(raw.where(F.col(RUN_COLUMN).isin(head)), layout, _run("rebuild"))
-    for run_id in tail:
-        st.refresh_silver_dates(raw, layout, _run(run_id), st.run_dates(raw, run_id))
+    for run in order.toLocalIterator():
+        known = raw.where(F.col(PROCESSED_COLUMN) <= F.lit(run["_t"]))
+        st.refresh_silver_dates(known, layout, _run(run[RUN_COLUMN]), st.run_dates(known, run[RUN_COLUMN]))
     return st.stored(spark, layout.silver, SILVER_SCHEMA).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -50,7 +50,13 @@ silver AS (
     WHERE rn = 1 AND len(errors) = 0
 ),
 active AS (SELECT DISTINCT region, tower_id, event_date FROM silver WHERE event_date IS NOT NULL),
-days AS (SELECT DISTINCT region, event_date FROM active),
+calendar AS (
+    SELECT DISTINCT unnest(generate_series((SELECT min(event_date) FROM active), (SELECT max(event_date) FROM active), INTERVAL 1 DAY))::DATE AS event_date
+),
+days AS (
+    SELECT DISTINCT a.region, c.event_date
+    FROM calendar c JOIN active a ON c.event_date BETWEEN a.event_date AND a.event_date + 28
+),
 expected AS (
     SELECT DISTINCT d.region, d.event_date, a.tower_id
     FROM days d JOIN active a

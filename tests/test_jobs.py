@@ -197,3 +197,15 @@ def test_daily_run_then_repeat_is_skipped(spark, layout):
     assert pl.daily_run(renamed, layout, run("day-3")) == {"pipeline": "SKIPPED"}
     log = {(r["run_id"], r["stage"]): r["status"] for r in st.stored(spark, layout.run_log, RUN_LOG_SCHEMA).collect()}
     assert log[("day-2", "pipeline")] == "SKIPPED" and log[("day-1", "monitoring")] == "SUCCESS"
+
+
+def test_rebuild_clears_old_dates_in_a_dynamic_overwrite_session(spark, layout):
+    rows = [reading(), reading(timestamp=BASE_EPOCH + 3 * 86400)]
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        for kept in (rows, rows[:1]):
+            st.full_history_rebuild(raw_frame(spark, kept), layout, run("rebuild"), score_anomalies=False)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert st.stored(spark, layout.silver, SILVER_SCHEMA).count() == 1

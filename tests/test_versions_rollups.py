@@ -157,8 +157,11 @@ def test_tower_availability_counts_silent_towers(spark):
     rows += [reading(tower_id=1, timestamp=BASE_EPOCH + 30 * day)]
     got = {r["event_date"]: (r["expected_towers"], r["active_towers"], r["silent_towers"])
            for r in ro.tower_availability(silver(spark, rows)).collect()}
-    assert got == {
+    dark = {dt.date(2025, 7, 25) + dt.timedelta(days=n): (4, 0, 4) for n in range(26)}  # no row in the region at all
+    assert got == dark | {
         dt.date(2025, 7, 23): (0, 3, 0),
         dt.date(2025, 7, 24): (3, 2, 2),
+        dt.date(2025, 8, 20): (4, 0, 4),
+        dt.date(2025, 8, 21): (2, 0, 2),  # two of the four were last seen on 07-23
         dt.date(2025, 8, 22): (0, 1, 0),  # last seen 07-24, outside the 28 days before
     }
