@@ -13,11 +13,11 @@ f AS (
 e AS (
     SELECT run_id, stage, CAST(attempt AS INTEGER) AS attempt,
         CASE WHEN status = 'FAILED' THEN 'FAILED' ELSE 'RECOVERED' END AS status,
-        CASE WHEN status = 'FAILED' THEN error_message ELSE 'Succeeded on attempt ' || attempt END AS message,
+        CASE WHEN status = 'FAILED' THEN coalesce(error_message, 'Task completed with status FAILED') ELSE 'Succeeded on attempt ' || attempt END AS message,
         completed_timestamp_utc AS event_timestamp_utc
     FROM f
     WHERE status = 'FAILED' OR (status = 'SUCCESS' AND attempt > 1 AND failed_before = 1)
 )
 SELECT run_id, stage, attempt, status, message,
-    '[' || status || '] tower-kpi-medallion / ' || stage || ': ' || coalesce(message, '') AS text, event_timestamp_utc
+    '[' || status || '] tower-kpi-medallion / ' || stage || ': ' || message AS text, event_timestamp_utc
 FROM e
