@@ -105,8 +105,8 @@ mismatches AS (
         list_filter([
             CASE WHEN y.g IS NULL THEN 'missing_in_gold' END,
             CASE WHEN x.g IS NULL THEN 'missing_in_silver' END,
-            CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND ((x.v IS NULL) <> (y.v IS NULL) OR abs(x.v - y.v) > 1e-6) THEN 'volume_sum' END,
-            CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND ((x.s IS NULL) <> (y.s IS NULL) OR abs(x.s - y.s) > 1e-6) THEN 'signal_mean' END,
+            CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND ((x.v IS NULL) <> (y.v IS NULL) OR x.v <> y.v AND abs(x.v - y.v) > 1e-6) THEN 'volume_sum' END,
+            CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND ((x.s IS NULL) <> (y.s IS NULL) OR x.s <> y.s AND abs(x.s - y.s) > 1e-6) THEN 'signal_mean' END,
             CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND x.r IS DISTINCT FROM y.r THEN 'record_count' END,
             CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND x.w IS DISTINCT FROM y.w THEN 'tower_count' END
         ], lambda z: z IS NOT NULL) AS reasons
@@ -120,8 +120,8 @@ mismatches AS (
         list_filter([
             CASE WHEN y.g IS NULL THEN 'missing_in_gold' END,
             CASE WHEN x.g IS NULL THEN 'missing_in_silver' END,
-            CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND ((x.v IS NULL) <> (y.v IS NULL) OR abs(x.v - y.v) > 1e-6) THEN 'volume_sum' END,
-            CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND ((x.s IS NULL) <> (y.s IS NULL) OR abs(x.s - y.s) > 1e-6) THEN 'signal_mean' END,
+            CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND ((x.v IS NULL) <> (y.v IS NULL) OR x.v <> y.v AND abs(x.v - y.v) > 1e-6) THEN 'volume_sum' END,
+            CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND ((x.s IS NULL) <> (y.s IS NULL) OR x.s <> y.s AND abs(x.s - y.s) > 1e-6) THEN 'signal_mean' END,
             CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND x.r IS DISTINCT FROM y.r THEN 'record_count' END,
             CASE WHEN x.g IS NOT NULL AND y.g IS NOT NULL AND x.w IS DISTINCT FROM y.w THEN 'tower_count' END
         ], lambda z: z IS NOT NULL) AS reasons

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from metriclake.functions.sums import steady_sum
 from metriclake.operators import quality as q
 from metriclake.operators import reconcile as rc
 from metriclake.operators import rollups as ro
@@ -122,6 +125,28 @@ def test_reconciliation_cases(spark):
     assert [r["reasons"] for r in rc.reconcile_groups(silver_rows, extra, key).collect()] == [["missing_in_silver"]]
 
 
+def test_reconciliation_of_nan_infinite_and_unmeasured_groups(spark):
+    day = dt.date(2025, 7, 23)
+    volumes = {"A": float("nan"), "B": float("inf"), "C": float("nan"), "D": 1.0}
+    silver_rows = spark.createDataFrame([(r, day, v, -80.0, 1) for r, v in volumes.items()],
+                                        "region string, event_date date, data_volume_mb double, signal_strength double, tower_id int")
+    published = {**volumes, "C": 1.0, "D": float("inf")}
+    gold = spark.createDataFrame([(r, day, v, -80.0, 1) for r, v in published.items()],
+                                 "region string, event_date date, total_data_volume_mb double, average_signal_strength double, record_count bigint")
+    got = rc.reconcile_groups(silver_rows, gold, rc.GRAINS["day"]).collect()
+    assert sorted((r["region"], r["reasons"]) for r in got) == [("C", ["volume_sum"]), ("D", ["volume_sum"])]
+
+
+def test_sums_do_not_depend_on_row_order(spark):
+    values = spark.range(200_000).select((F.rand(7) * 1e6 - 1e3).alias("x"), F.rand(8).alias("order"))
+    sums = {df.agg(steady_sum(F.col("x"))).first()[0] for df in (values, values.repartition(7), values.orderBy("order").coalesce(1))}
+    assert len(sums) == 1
+    assert sums.pop() == pytest.approx(math.fsum(r["x"] for r in values.collect()), rel=1e-15)
+    odd = spark.createDataFrame([(1, None), (2, 1e300), (2, 0.5), (2, None), (3, float("nan")), (3, 1.0), (4, -0.25), (4, -1e-20)], "k int, x double")
+    got = dict(map(tuple, odd.groupBy("k").agg(steady_sum(F.col("x"))).collect()))
+    assert (got[1], got[2], got[4]) == (None, 1e300, -0.25) and math.isnan(got[3])
+
+
 def test_reconciliation_verdict_lists_both_grains(spark):
     mism = spark.createDataFrame([("day", "North", dt.datetime(2025, 7, 23), ["volume_sum"])],
                                  "grain string, region string, group_start timestamp, reasons array<string>")
