@@ -128,22 +128,25 @@ class ItemIndex:
         return essential, float(aside.max(initial=0))
 
     def find(self, text: str | None) -> list[Found]:
-        """All items that the text holds, the best passage of each."""
+        """All items that the text holds, each with the best passage that holds it."""
         tokens = (text or "").split()
         terms = np.array([self._numbers[token] for token in tokens], np.int64)
-        best: dict[int, tuple[float, int]] = {}
+        scores: dict[tuple[int, int], float] = {}
         for start, group, distinct in self._promising(terms):
             for item, score in self._above(distinct, group * self._group, (group + 1) * self._group):
-                best[item] = max(best.get(item, (0.0, 0)), (score, -start))
-        out = []
-        for item, (score, start) in sorted(best.items()):
+                scores[item, start] = score
+        out: dict[int, Found] = {}
+        # A passage that only quotes the question may score higher than the one with the answer.
+        for (item, start), score in sorted(scores.items(), key=lambda x: (x[0][0], -x[1], x[0][1])):
+            if item in out:
+                continue
             reach = self._sizes[item]
             size, *parts = self._parts[item]
-            near = shingles(plain_words(tokens[max(0, -start - reach) : -start + PASSAGE_WORDS + reach]), size)
+            near = shingles(plain_words(tokens[max(0, start - reach) : start + PASSAGE_WORDS + reach]), size)
             question, answer = (len(part & near) / len(part) for part in parts)
             if question >= self.min_overlap and answer >= self.min_overlap:
-                out.append(Found(item, score, question, answer))
-        return out
+                out[item] = Found(item, score, question, answer)
+        return list(out.values())
 
     def _promising(self, terms: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
         """Passages (start, group of blocks, distinct terms) that could reach the least score in the group.
