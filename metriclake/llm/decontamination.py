@@ -30,7 +30,7 @@ K1, B = 1.2, 0.75
 
 @dataclass(frozen=True)
 class Found:
-    """An item found in a text: its place in the index, its share of the best BM25 score, and both overlaps."""
+    """An item found in a text: its number, the share of its (or a piece's) own BM25 score, and both overlaps."""
 
     item: int
     score: float
@@ -71,8 +71,10 @@ def shingles(words: list[str], size: int) -> set[tuple[str, ...]]:
 class ItemIndex:
     """Inverted index of benchmark items, in blocks with the largest weight of each term.
 
-    Weights are BM25 contributions divided by the score that the item itself
-    would get, so a passage that holds the whole item scores 1.
+    No passage holds an item longer than itself, so items are indexed in pieces
+    of at most a passage.  Weights are BM25 contributions divided by the score
+    that the piece itself would get, so a passage that holds the whole piece
+    scores 1.
     """
 
     def __init__(self, texts: list[str], min_score: float, min_overlap: float):
@@ -87,38 +89,46 @@ class ItemIndex:
             cut = len(words) if last == len(words) else len(words) - last
             self._parts.append((size, shingles(words[: max(cut, size)], size), shingles(words[min(cut, len(words) - size) :], size)))
         self._sizes = [len(words) for words in items]
-        counts = [Counter(words) for words in items]
+        self._owners, pieces = [], []
+        for item, text in enumerate(texts):
+            tokens = text.split()
+            parts = ceil(len(tokens) / PASSAGE_WORDS)
+            for part in range(parts):
+                words = plain_words(tokens[len(tokens) * part // parts : len(tokens) * (part + 1) // parts])
+                if words:
+                    self._owners.append(item)
+                    pieces.append(words)
+        counts = [Counter(words) for words in pieces]
         documents = Counter(term for count in counts for term in count)
-        mean = sum(self._sizes) / max(1, len(items))
+        mean = sum(map(len, pieces)) / max(1, len(pieces))
         postings = defaultdict(list)
-        for item, count in enumerate(counts):
+        for piece, count in enumerate(counts):
             weights = {
-                term: log(1 + (len(items) - documents[term] + 0.5) / (documents[term] + 0.5))
-                * n * (K1 + 1) / (n + K1 * (1 - B + B * self._sizes[item] / mean))
+                term: log(1 + (len(pieces) - documents[term] + 0.5) / (documents[term] + 0.5))
+                * n * (K1 + 1) / (n + K1 * (1 - B + B * len(pieces[piece]) / mean))
                 for term, n in count.items()
             }
-            # Of an item longer than a passage, a passage holds the heaviest terms at most.
-            best = sum(sorted(weights.values(), reverse=True)[:PASSAGE_WORDS])
+            best = sum(weights.values())
             for term, weight in weights.items():
-                postings[term].append((item, weight / best))
+                postings[term].append((piece, weight / best))
         self._numbers = TermNumbers({term: number for number, term in enumerate(postings, 1)})
         self._postings = [([], []), *(([i for i, _ in p], [w for _, w in p]) for p in postings.values())]
-        self._blocks = np.zeros((len(self._postings), -(-len(items) // BLOCK_ITEMS)))
+        self._blocks = np.zeros((len(self._postings), -(-len(pieces) // BLOCK_ITEMS)))
         for number, (found, weights) in enumerate(self._postings):
             np.maximum.at(self._blocks[number], np.array(found, int) // BLOCK_ITEMS, weights)
         self._most = self._blocks.max(axis=1, initial=0)
         self._group = BLOCK_ITEMS * (-(-self._blocks.shape[1] // COARSE_BLOCKS) or 1)
         starts = np.arange(0, self._blocks.shape[1], self._group // BLOCK_ITEMS)
         self._coarse = np.maximum.reduceat(self._blocks, starts, axis=1).astype(np.float32)
-        self._essential, self._rest = self._essential_terms(len(items))
+        self._essential, self._rest = self._essential_terms(len(pieces))
 
-    def _essential_terms(self, items: int) -> tuple[np.ndarray, float]:
-        """Largest weight of each term, 0 for the most frequent ones, and what those add up to in an item at most.
+    def _essential_terms(self, pieces: int) -> tuple[np.ndarray, float]:
+        """Largest weight of each term, 0 for the most frequent ones, and what those add up to in a piece at most.
 
         Terms are set aside, the most frequent first, while they cannot make up
-        half of the least score in any item.
+        half of the least score in any piece.
         """
-        essential, aside = self._most.copy(), np.zeros(items)
+        essential, aside = self._most.copy(), np.zeros(pieces)
         for number in sorted(range(1, len(self._postings)), key=lambda n: -len(self._postings[n][0])):
             found, weights = self._postings[number]
             if (aside[found] + weights).max() > self.min_score / 2:
@@ -133,8 +143,9 @@ class ItemIndex:
         terms = np.array([self._numbers[token] for token in tokens], np.int64)
         scores: dict[tuple[int, int], float] = {}
         for start, group, distinct in self._promising(terms):
-            for item, score in self._above(distinct, group * self._group, (group + 1) * self._group):
-                scores[item, start] = score
+            for piece, score in self._above(distinct, group * self._group, (group + 1) * self._group):
+                at = self._owners[piece], start
+                scores[at] = max(scores.get(at, 0.0), score)
         out: dict[int, Found] = {}
         # A passage that only quotes the question may score higher than the one with the answer.
         for (item, start), score in sorted(scores.items(), key=lambda x: (x[0][0], -x[1], x[0][1])):
@@ -169,9 +180,9 @@ class ItemIndex:
                 yield int(some[at]), group, passages[at][passages[at] > 0].tolist()
 
     def _above(self, terms: list[int], first: int, end: int) -> Iterator[tuple[int, float]]:
-        """Block-max WAND: every item from ``first`` up to ``end`` that scores at least ``min_score`` for the terms.
+        """Block-max WAND: every piece from ``first`` up to ``end`` that scores at least ``min_score`` for the terms.
 
-        Lists are kept in order of their next item.  Items before the first one
+        Lists are kept in order of their next piece.  Pieces before the first one
         at which the terms' largest weights add up to the least score cannot
         reach it; where the weights of its block cannot either, the whole block
         is passed over.
@@ -228,8 +239,8 @@ def find_contamination(
     """Benchmark items that documents hold, one row per document and item.
 
     Passages of 64 words, half overlapping, query an inverted index of the
-    items; those with at least ``min_score`` of the item's own BM25 score are
-    checked: ``min_overlap`` of the five-word runs of both its question and its
+    items, long ones in pieces of up to 64 words; those with at least
+    ``min_score`` of the BM25 score of an item, or of a piece of it, are checked: ``min_overlap`` of the five-word runs of both its question and its
     answer (the last of several lines) must stand near the passage.
 
     Returns ``id_col``, ``item_id_col``, ``score``, ``question_overlap`` and
