@@ -38,13 +38,15 @@ BOILERPLATE_NAMES = frozenset(
     "navigation newsletter notice notices notification pagination pager popup promo promoted related replies respond "
     "search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+ABOUT_OTHERS = frozenset("has no with without".split())  # "has-sidebar" is not a sidebar
 
 
 class Page:
     """The tree of a page as parallel lists in page order; a parent comes before its children."""
 
     def __init__(self, html: str):
-        self.parent, self.tag, self.dropped = [-1], ["body"], [False]
+        self.parent, self.tag, self.kind = [-1], ["body"], [""]
         self.texts: list[tuple[int, int, str]] = []  # node, block number, raw text
         self._open, self._block = [0], 0
         self._times_open = Counter()
@@ -70,6 +72,7 @@ class Page:
                     at = end.end() if end else len(html)
                     self._close(tag)
         self._text(html[at:])
+        self.dropped = self._dropped()
 
     def _text(self, raw: str) -> None:
         if raw:
@@ -85,7 +88,7 @@ class Page:
         above = self._open[-1]
         self.parent.append(above)
         self.tag.append(tag)
-        self.dropped.append(self.dropped[above] or self._boilerplate(tag, attributes))
+        self.kind.append(self._boilerplate(tag, attributes))
         self._open.append(len(self.tag) - 1)
         self._times_open[tag] += 1
 
@@ -101,17 +104,62 @@ class Page:
             if name in within:
                 return
 
-    def _boilerplate(self, tag: str, attributes: str) -> bool:
+    def _boilerplate(self, tag: str, attributes: str) -> str:
+        """What makes an element look like boilerplate: its "tag", its "name" or that of "comments", or being "hidden"."""
         if tag in ("html", "body", "article", "main"):
-            return False
+            return ""
+        if tag == "form":
+            return "name"  # some sites put the whole page in one
         if tag in BOILERPLATE_TAGS:
-            return True
+            return "tag"
         if tag == "header" and not self._times_open["article"] and not self._times_open["main"]:
-            return True
+            return "tag"
         if not attributes:
-            return False
-        words = re.split(r"[\W_]+", " ".join("".join(x) for x in NAMES.findall(attributes)).lower())
-        return not BOILERPLATE_NAMES.isdisjoint(words) or bool(HIDDEN.search(attributes))
+            return ""
+        names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower().split()
+        words = {word for parts in (re.split(r"[\W_]+", name) for name in names) if parts[0] not in ABOUT_OTHERS for word in parts}
+        if HIDDEN.search(attributes):
+            return "hidden"
+        if not COMMENT_NAMES.isdisjoint(words):
+            return "comments"
+        return "" if BOILERPLATE_NAMES.isdisjoint(words) else "name"
+
+    def _dropped(self) -> list[bool]:
+        """Whether each node is in boilerplate.
+
+        What looks like boilerplate but holds the main element, the longest
+        article or most of the page's text is a wrapper and stays.  Links and
+        reader comments do not count as text here.
+        """
+        size = len(self.tag)
+        aside, silent, marked = [False] * size, [False] * size, [False] * size
+        for node in range(size):
+            above = self.parent[node]
+            aside[node] = bool(self.kind[node]) or (node > 0 and aside[above])
+            silent[node] = self.tag[node] == "a" or self.kind[node] == "comments" or (node > 0 and silent[above])
+            marked[node] = self.tag[node] in ("article", "main") or (node > 0 and marked[above])
+        plain, outside = [0] * size, 0
+        for node, _, raw in self.texts:
+            if not silent[node]:
+                length = len(raw) - raw.count(" ")
+                plain[node] += length
+                outside += length * (not aside[node])
+        for node in range(size - 1, 0, -1):
+            plain[self.parent[node]] += plain[node]
+        articles = [node for node in range(size) if self.tag[node] == "article"]
+        longest = max(articles, key=plain.__getitem__, default=0)
+        mains = [node for node in range(size) if self.tag[node] == "main" and plain[node]]
+        wrappers = set()
+        for node in mains + [longest] * (plain[longest] > outside):
+            while node > 0 and node not in wrappers:
+                wrappers.add(node)
+                node = self.parent[node]
+        any_marked = any(marked)
+        out = [False] * size
+        for node in range(1, size):
+            most = self.kind[node] == "name" and 2 * plain[node] > plain[0] and (marked[node] or not any_marked)
+            out[node] = out[self.parent[node]] or (bool(self.kind[node]) and node not in wrappers and not most)
+        return out
 
 
 def densities(page: Page) -> list[float]:
@@ -151,7 +199,8 @@ def main_text(html: str | None) -> str:
     of the article.  The smallest density on the path from it up to the body is
     the threshold: every other subtree at least as dense belongs to the article
     too.  Menus, headers, footers, notices, adverts, forms, scripts and reader
-    comments, known by element or by class, id and role, are never part of it.
+    comments, known by element or by class, id and role, are never part of it,
+    unless such an element is a wrapper that holds the article itself.
     A null or empty page, or one without text, gives an empty string.
     """
     page = Page(html or "")

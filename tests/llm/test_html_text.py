@@ -23,6 +23,21 @@ def test_finds_the_article_by_density_without_semantic_elements():
     assert main_text(page) == "\n".join([words.strip(), words.strip(), "Short."])
 
 
+def test_wrappers_named_after_what_stands_beside_the_article():
+    story = "<div>" + "<p>Plain words of a story that goes on for a while.</p>" * 5 + "</div>"
+    text = "\n".join(["Plain words of a story that goes on for a while."] * 5)
+    beside = '<div class="sidebar"><p>Something else to read.</p></div>'
+    for opened in ('div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div id="no-comments"', 'form action="/"'):
+        for inner in (story, f"<article>{story}</article>", f"<main>{story}</main>"):
+            closed = opened.split()[0]
+            assert main_text(f"<body><nav><a>Menu</a></nav><{opened}>{beside}{inner}</{closed}><footer>Someone</footer>") == text
+            assert main_text(f"<body><main><{opened}>{inner}{beside}</{closed}></main>") == text
+    comments = f'<section id="comments"><article>{"<p>A long comment of a reader.</p>" * 50}</article></section>'
+    assert main_text(f"<article>{story}</article>{comments}") == main_text(f"{story}{comments}") == text
+    notice = f'<div class="cookie-notice">{"<p>A long notice.</p>" * 50}</div>'
+    assert main_text(f"{notice}<article>{story}</article>") == text
+
+
 def test_broken_and_empty_pages():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == main_text("<p>  </p>") == ""
     assert main_text("just text") == "just text"
