@@ -38,6 +38,7 @@ BOILERPLATE_NAMES = frozenset(
     "navigation newsletter notice notices notification pagination pager popup promo promoted related replies respond "
     "search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+CONTENT_NAMES = frozenset("article body content entry main page post story text".split())
 COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 ABOUT_OTHERS = frozenset("has no with without".split())  # "has-sidebar" is not a sidebar
 
@@ -46,7 +47,7 @@ class Page:
     """The tree of a page as parallel lists in page order; a parent comes before its children."""
 
     def __init__(self, html: str):
-        self.parent, self.tag, self.kind = [-1], ["body"], [""]
+        self.parent, self.tag, self.kind, self.attributes = [-1], ["body"], [""], [""]
         self.texts: list[tuple[int, int, str]] = []  # node, block number, raw text
         self._open, self._block = [0], 0
         self._times_open = Counter()
@@ -89,6 +90,7 @@ class Page:
         self.parent.append(above)
         self.tag.append(tag)
         self.kind.append(self._boilerplate(tag, attributes))
+        self.attributes.append(attributes)
         self._open.append(len(self.tag) - 1)
         self._times_open[tag] += 1
 
@@ -124,6 +126,21 @@ class Page:
             return "comments"
         return "" if BOILERPLATE_NAMES.isdisjoint(words) else "name"
 
+    def container(self, node: int) -> int:
+        """The outermost article around a node, else main element, else element named as content; else the node itself."""
+        found = {}
+        at = node
+        while at > 0:
+            if self.tag[at] in ("article", "main"):
+                found[self.tag[at]] = at
+            elif self.tag[at] not in ("html", "body") and any(
+                CONTENT_NAMES.issuperset(re.split(r"[\W_]+", name))
+                for names in NAMES.findall(self.attributes[at]) for name in "".join(names).lower().split()
+            ):
+                found["named"] = at
+            at = self.parent[at]
+        return found.get("article") or found.get("main") or found.get("named") or node
+
     def _dropped(self) -> list[bool]:
         """Whether each node is in boilerplate.
 
@@ -196,9 +213,10 @@ def main_text(html: str | None) -> str:
     """The article of a page, one line per block.
 
     The subtree whose children have the largest sum of densities is the centre
-    of the article.  The smallest density on the path from it up to the body is
-    the threshold: every other subtree at least as dense belongs to the article
-    too.  Menus, headers, footers, notices, adverts, forms, scripts and reader
+    of the article, and all of the article, main or content element around it
+    belongs to the text.  The smallest density on the path from the centre up to
+    the body is the threshold: every other subtree at least as dense belongs to
+    the article too.  Menus, headers, footers, notices, adverts, forms, scripts and reader
     comments, known by element or by class, id and role, are never part of it,
     unless such an element is a wrapper that holds the article itself.
     A null or empty page, or one without text, gives an empty string.
@@ -214,11 +232,14 @@ def main_text(html: str | None) -> str:
             sums[node] = dense[node] / 2
     centre = max(range(size), key=sums.__getitem__)
     threshold, node = dense[centre], centre
+    while node > 0:
+        node = page.parent[node]
+        threshold = min(threshold, dense[node])
+    node = centre = page.container(centre)
     path = {centre}
     while node > 0:
         node = page.parent[node]
         path.add(node)
-        threshold = min(threshold, dense[node])
     taken = [False] * size
     for node in range(size):
         above = page.parent[node]

@@ -38,6 +38,18 @@ def test_wrappers_named_after_what_stands_beside_the_article():
     assert main_text(f"{notice}<article>{story}</article>") == text
 
 
+def test_keeps_sparse_parts_of_the_article():
+    sections = [["x" * 500] * 10, ["y" * 250] * 5, ["z" * 250] * 5]
+    body = "".join("<section>" + "".join(f"<p>{p}</p>" for p in section) + "</section>" for section in sections)
+    title = "A title of the article that stands in a header of its own"
+    text = "\n".join([title, *(p for section in sections for p in section)])
+    share = '<div class="share"><p>Tell your friends about it.</p></div>'
+    for opened in ("article", "main", 'div class="entry-content"', 'div role="main"'):
+        head = f"<div><h1>{title}</h1></div>" if opened.startswith("div") else f"<header><h1>{title}</h1></header>"
+        page = f"<body><nav><a>Menu</a></nav><{opened}>{head}{body}{share}</{opened.split()[0]}><footer>Someone</footer>"
+        assert main_text(page) == text
+
+
 def test_broken_and_empty_pages():
     assert main_text(None) == main_text("") == main_text("<nav>x</nav>") == main_text("<p>  </p>") == ""
     assert main_text("just text") == "just text"
