@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclake.llm import (
+    byte_bpe,
     decontamination,
     html_text,
     language_id,
@@ -93,3 +94,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     return topk.top_k(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of the byte-level BPE ids of every document and of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_texts(_table(spark, folder, "documents"), ranks)
+    hashed = encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return byte_bpe.decode_ids(hashed, ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
