@@ -7,7 +7,7 @@ import json
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclake.schema import MANIFEST_SCHEMA, QUALITY_LOG_SCHEMA, RUN_LOG_SCHEMA
@@ -56,6 +56,19 @@ def execute_stage(spark: SparkSession, layout: Layout, run_id: str, stage: str,
     return result
 
 
+def run_log_rows(events: DataFrame, *, run_id: str | Column, stage: str, status: str, at: dt.datetime, details: Column,
+                 error_type: str | None = None, error_message: Column | None = None) -> DataFrame:
+    """One run-log row for each row of ``events``; ``details`` is a struct that becomes JSON."""
+    from metriclake.functions.time import utc_literal
+
+    return events.select(
+        F.lit(run_id).alias("run_id"), F.lit(stage).alias("stage"), F.lit(status).alias("status"),
+        utc_literal(at).alias("started_timestamp_utc"), utc_literal(at).alias("completed_timestamp_utc"),
+        F.to_json(details).alias("details_json"), F.lit(error_type).cast("string").alias("error_type"),
+        (F.lit(None).cast("string") if error_message is None else error_message).alias("error_message"),
+    )
+
+
 def quality_rows(spark: SparkSession, rows: list[dict], checked_at: dt.datetime) -> DataFrame:
     """Quality-log rows from check dicts, values rendered as text."""
     data = [
@@ -70,9 +83,12 @@ def write_quality_log(df: DataFrame, layout: Layout) -> None:
     append(df, layout.quality_log, QUALITY_LOG_SCHEMA)
 
 
-def manifest_events(sources: DataFrame, *, processing_date: dt.date | None, run_id: str, status: str,
-                    at: dt.datetime, details: dict | None = None) -> DataFrame:
-    """Manifest rows for a frame of sources with ``path`` and ``source_sha256``."""
+def manifest_events(sources: DataFrame, *, processing_date: dt.date | None, run_id: str | Column, status: str,
+                    at: dt.datetime, details: dict | Column | None = None) -> DataFrame:
+    """Manifest rows for a frame of sources with ``path`` and ``source_sha256``.
+
+    ``run_id`` and ``details`` (JSON text) may be columns of the frame.
+    """
     from metriclake.functions.time import utc_literal
 
     date_col = F.lit(processing_date) if processing_date else F.col("file_date")
@@ -83,7 +99,7 @@ def manifest_events(sources: DataFrame, *, processing_date: dt.date | None, run_
         F.lit(run_id).alias("run_id"),
         F.lit(status).alias("status"),
         utc_literal(at).alias("event_timestamp_utc"),
-        F.lit(json.dumps(details or {}, sort_keys=True)).alias("details_json"),
+        (details if isinstance(details, Column) else F.lit(json.dumps(details or {}, sort_keys=True))).alias("details_json"),
     )
 
 

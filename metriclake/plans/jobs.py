@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metriclake.functions import epoch_date
 from metriclake.jobs import pipeline as pl
 from metriclake.jobs import stages as st
 from metriclake.jobs.audit_log import execute_stage
@@ -54,24 +55,30 @@ def _run(run_id: str) -> st.Run:
 def default_run(raw: DataFrame) -> str:
     """The most recent run that passes the gate and touches some date, else the most recent dated run.
 
-    One aggregation per run gives the invalid rate, whether any row has an
-    event date, and the last processing time.
+    Runs are ordered by processing time alone, and rows are validated for the
+    newest run first, then for twice as many older ones each time, so normally
+    one run is read.
     """
-    settings = QualitySettings()
-    per_run = (
-        q.flagged_rows(raw, settings)
-        .groupBy(RUN_COLUMN)
-        .agg(
-            (F.count_if(~F.col("_valid")) / F.count(F.lit(1)) < settings.failure_rate).alias("_passes"),
-            F.count_if(F.col("event_date").isNotNull()).alias("_dated"),
-            F.max(PROCESSED_COLUMN).alias("_t"),
-        )
-        .where(F.col("_dated") > 0)
-    )
-    ranked = per_run.orderBy(F.desc("_passes"), F.desc("_t"), F.desc(RUN_COLUMN)).select(RUN_COLUMN).limit(1).collect()
-    if not ranked:
+    dated = F.count_if(epoch_date("timestamp").isNotNull()) > 0
+    runs = raw.groupBy(RUN_COLUMN).agg(F.max(PROCESSED_COLUMN).alias("_t"), dated.alias("_dated")).where("_dated")
+    newest = runs.orderBy(F.desc("_t"), F.desc(RUN_COLUMN)).select(RUN_COLUMN, "_t")
+    fallback = newest.first()
+    if fallback is None:
         raise LookupError("no run touches any event date")
-    return ranked[0][RUN_COLUMN]
+    settings = QualitySettings()
+    start, size = 0, 1
+    while True:
+        block = newest.offset(start).limit(size)
+        rows = raw.join(block.select(RUN_COLUMN), RUN_COLUMN, "left_semi")
+        if start == 0:
+            rows = raw.where(F.col(RUN_COLUMN) == fallback[RUN_COLUMN])
+        passing = q.quality_summary(q.flagged_rows(rows, settings)).where(F.col("invalid_rate") < settings.failure_rate)
+        best = passing.join(block, RUN_COLUMN).orderBy(F.desc("_t"), F.desc(RUN_COLUMN)).first()
+        if best is not None:
+            return best[RUN_COLUMN]
+        start, size = start + size, 2 * size
+        if newest.offset(start).isEmpty():
+            return fallback[RUN_COLUMN]
 
 
 def _default_run(raw: DataFrame, run_id: str | None) -> str:
@@ -243,6 +250,13 @@ def daily_run_all_stages(spark: SparkSession, tables: str, run_id: str = "daily-
     return st.stored(spark, layout.run_log, RUN_LOG_SCHEMA).where(F.col("run_id") == run_id)
 
 
+def landing_backlog_run(spark: SparkSession, tables: str, run_id: str = "backlog") -> DataFrame:
+    """Every landing file processed as its own run: rejected, skipped, stopped at the gate or published."""
+    layout = _setup(spark, "backlog")
+    outcomes, _ = pl.process_landing(read_landing_table(spark, tables), layout, _run(run_id), manifest=read_manifest(spark, tables))
+    return outcomes.select("path", "source_sha256", "outcome", "run_id", "input_rows", "invalid_rows")
+
+
 def quality_log_append(spark: SparkSession, tables: str, run_id: str | None = None) -> DataFrame:
     """Silver and monitoring for one run over rebuilt tables; the quality-log rows they append."""
     layout, raw = _rebuilt(spark, tables, "quality-log")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclake.functions.time import utc_literal
+from metriclake.jobs.stages import history_on, run_dates
 from metriclake.operators import anomalies as an
 from metriclake.operators import quality as q
 from metriclake.operators import reconcile as rc
@@ -162,11 +163,10 @@ def affected_rows(spark: SparkSession, tables: str, run_id: str | None = None) -
     """The whole raw history restricted to the event dates one run touched (default: latest run)."""
     raw = _raw(spark, tables)
     run_id = run_id or latest_run_id(raw)
-    dates = v.affected_dates(raw.where(F.col(RUN_COLUMN) == run_id))
-    if not dates.take(1):
+    dates = run_dates(raw, run_id)
+    if not dates:
         raise LookupError(f"run {run_id!r} touched no event dates")
-    history = q.normalize_event_time(raw).where(F.col("event_date").isNotNull())
-    return v.restrict_to_dates(history, dates).select(
+    return q.normalize_event_time(history_on(raw, dates)).select(
         RUN_COLUMN, "tower_id", "region", "timestamp", "data_volume_mb", PROCESSED_COLUMN, "event_date"
     )
 

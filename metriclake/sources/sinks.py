@@ -135,62 +135,57 @@ def clear_partition(df_schema: T.StructType, spark: SparkSession, path: str, spe
     empty.write.mode("overwrite").parquet(_partition_folder(path, spec))
 
 
-def stored_partitions(spark: SparkSession, path: str, schema: T.StructType, columns: list[str],
-                      where=None) -> list[tuple]:
-    """Distinct partition values already stored, optionally filtered; empty if no dataset."""
+def _earlier_partitions(path: str, schema: T.StructType, runs: DataFrame) -> list[tuple[dt.date, str]]:
+    """(ingestion date, run) partitions that hold an earlier write of ``runs``: none for new runs, few for a retry."""
+    spark = runs.sparkSession
     if not dataset_exists(spark, path):
         return []
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    if where is not None:
-        df = df.where(where)
-    return [tuple(r) for r in df.select(*columns).distinct().collect()]
+    partitions = spark.read.schema(schema).option("basePath", path).parquet(path).select(INGESTION_DATE_COLUMN, RUN_COLUMN)
+    return [tuple(r) for r in partitions.distinct().join(runs.select(RUN_COLUMN).distinct(), RUN_COLUMN, "left_semi").select(
+        INGESTION_DATE_COLUMN, RUN_COLUMN).collect()]
 
 
-def write_runs(df: DataFrame, path: str, schema: T.StructType) -> dict:
+def _replace_runs(df: DataFrame, path: str, schema: T.StructType, runs: DataFrame) -> int:
+    """Store ``df`` by (ingestion date, run) and clear what earlier writes of ``runs`` left elsewhere.
+
+    Only partitions that existed before are looked for among the written ones,
+    so what reaches the driver grows with the repeated runs, not with all runs.
+    """
+    earlier = _earlier_partitions(path, schema, runs)
+    partition = F.struct(INGESTION_DATE_COLUMN, RUN_COLUMN)
+    repeated = F.collect_set(F.when(F.col(RUN_COLUMN).isin([run for _, run in earlier]), partition))
+    metrics = _overwrite_observed(
+        df, path, schema, (INGESTION_DATE_COLUMN, RUN_COLUMN),
+        [F.count(F.lit(1)).alias("rows"), repeated.alias("repeated")],
+    )
+    written = {tuple(p) for p in metrics.get("repeated", [])}
+    for day, run in earlier:
+        if (day, run) not in written:
+            clear_partition(schema, df.sparkSession, path, {INGESTION_DATE_COLUMN: day, RUN_COLUMN: run})
+    return int(metrics.get("rows", 0))
+
+
+def write_runs(df: DataFrame, path: str, schema: T.StructType, runs: DataFrame | None = None) -> dict:
     """Store raw rows by (ingestion date, run); each run keeps only its last write.
 
     Within ``df`` a run present under two ingestion dates keeps the later
     write's rows; in the stored table the run's partitions under any other
     ingestion date are cleared.  No other run's partition is rewritten.
+    ``runs`` names the runs of ``df`` in a column ``_run_id``; without it they
+    are read from ``df``.
     """
     from metriclake.operators.versions import last_write_per_run
 
-    spark = df.sparkSession
-    latest = last_write_per_run(df)
-    metrics = _overwrite_observed(
-        latest, path, schema, (INGESTION_DATE_COLUMN, RUN_COLUMN),
-        [F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(INGESTION_DATE_COLUMN, RUN_COLUMN)).alias("partitions")],
-    )
-    written = {(p[INGESTION_DATE_COLUMN], p[RUN_COLUMN]) for p in metrics.get("partitions", [])}
-    runs = sorted({check_run_id(run) for _, run in written})
-    # The written runs' partitions under other ingestion dates are older writes: clear them.
-    stale = stored_partitions(spark, path, schema, [INGESTION_DATE_COLUMN, RUN_COLUMN],
-                              F.col(RUN_COLUMN).isin(runs)) if runs else []
-    for day, run in stale:
-        if (day, run) not in written:
-            clear_partition(schema, spark, path, {INGESTION_DATE_COLUMN: day, RUN_COLUMN: run})
-    return {"rows": int(metrics.get("rows", 0)), "partitions": sorted(written)}
+    return {"rows": _replace_runs(last_write_per_run(df), path, schema, df if runs is None else runs)}
 
 
-def replace_run_partitions(df: DataFrame, path: str, schema: T.StructType, run_ids: Iterable[str]) -> int:
-    """Replace everything stored for the given runs (under any ingestion date) with ``df``.
+def replace_run_partitions(df: DataFrame, path: str, schema: T.StructType, runs: DataFrame) -> int:
+    """Replace everything stored for ``runs`` (column ``_run_id``, under any ingestion date) with ``df``.
 
     Used for quarantine: a run's earlier rows are cleared even when ``df``
     has none for it.  Returns the number of rows written.
     """
-    spark = df.sparkSession
-    runs = [check_run_id(r) for r in run_ids]
-    before = stored_partitions(spark, path, schema, [INGESTION_DATE_COLUMN, RUN_COLUMN],
-                               F.col(RUN_COLUMN).isin(runs)) if runs else []
-    metrics = _overwrite_observed(
-        df, path, schema, (INGESTION_DATE_COLUMN, RUN_COLUMN),
-        [F.count(F.lit(1)).alias("rows"), F.collect_set(F.struct(INGESTION_DATE_COLUMN, RUN_COLUMN)).alias("partitions")],
-    )
-    written = {(p[INGESTION_DATE_COLUMN], p[RUN_COLUMN]) for p in metrics.get("partitions", [])}
-    for day, run in before:
-        if (day, run) not in written:
-            clear_partition(schema, spark, path, {INGESTION_DATE_COLUMN: day, RUN_COLUMN: run})
-    return int(metrics.get("rows", 0))
+    return _replace_runs(df, path, schema, runs)
 
 
 def replace_dates(df: DataFrame, path: str, schema: T.StructType, dates: Iterable[dt.date],

@@ -19,6 +19,7 @@ from metriclake.sources.sinks import Layout, write_runs
 from tests.rows import BASE_EPOCH, PROCESSED, raw_frame, reading
 
 CLOCK = dt.datetime(2025, 7, 24, 12, 30, tzinfo=dt.timezone.utc)
+BASE_DATE = dt.date(2025, 7, 23)
 
 
 @pytest.fixture
@@ -209,3 +210,67 @@ def test_rebuild_clears_old_dates_in_a_dynamic_overwrite_session(spark, layout):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
     assert st.stored(spark, layout.silver, SILVER_SCHEMA).count() == 1
+
+
+def _file(name, towers, volume=10, at=CLOCK, header=EXPECTED_HEADER):
+    lines = [f"{tower},North,{BASE_EPOCH + 900 * tower},-80,{volume}" for tower in towers]
+    body = "\n".join([header, *lines, ""]).encode()
+    return f"s3a://landing/feed/{name}", at, len(body), body
+
+
+def test_a_bad_file_fails_alone(spark, layout):
+    second = dt.timedelta(seconds=1)
+    files = [
+        _file("tower_metrics_20250723.csv", range(1, 50)),
+        _file("tower_metrics_20250724.csv", range(50, 90), volume=-5),  # every row is invalid
+        _file("tower_metrics_20250725.csv", range(1, 9), header="region,tower_id"),
+        _file("copy.csv", range(1, 50)),
+        _file("tower_metrics_20250726.csv", range(1, 50), at=CLOCK + second),  # the bytes of the first file
+        _file("tower_metrics_20250727.csv", range(50, 90), volume=-5, at=CLOCK - second),  # the bytes of the second
+        _file("tower_metrics_20250728.csv", []),
+        _file("tower_metrics_20250729.csv", range(1, 30), volume=20, at=CLOCK + second),  # corrects the first file
+    ]
+    frame = spark.createDataFrame(files, LANDING_SCHEMA)
+    assert set(pl.daily_run(frame, layout, run("day-1"))) == set(pl.STAGES)
+    found = spark.read.parquet(layout.path("audit/file_outcomes/run=day-1")).collect()
+    assert {r["path"].rpartition("_")[2]: (r["outcome"], r["input_rows"], r["invalid_rows"]) for r in found} == {
+        "20250723.csv": ("PUBLISHED", 49, 0), "20250724.csv": ("GATE_FAILED", 40, 40), "20250725.csv": ("LANDING_FAILED", None, None),
+        "s3a://landing/feed/copy.csv": ("LANDING_FAILED", None, None), "20250726.csv": ("SKIPPED", None, None),
+        "20250727.csv": ("GATE_FAILED", 40, 40), "20250728.csv": ("GATE_FAILED", 0, 0), "20250729.csv": ("PUBLISHED", 29, 0),
+    }
+    assert st.stored(spark, layout.silver, SILVER_SCHEMA).agg(F.sum("data_volume_mb")).first()[0] == 29 * 20 + 20 * 10
+    assert st.stored(spark, layout.gold_hourly, GOLD_HOURLY_SCHEMA).agg(F.sum("record_count")).first()[0] == 49
+    assert st.stored(spark, layout.quarantine, QUARANTINE_SCHEMA).count() == 40
+    log = st.stored(spark, layout.run_log, RUN_LOG_SCHEMA)
+    landing = {r["error_message"] for r in log.where("stage = 'landing' and status = 'FAILED'").collect()}
+    assert landing == {"failed checks: header_mismatch", "failed checks: invalid_file_name"}
+    skipped = log.where("status = 'SKIPPED'").select(F.get_json_object("details_json", "$.original_run_id")).collect()
+    assert [r[0] for r in skipped] == [next(r["run_id"] for r in found if r["path"].endswith("0723.csv"))]
+    last = st.stored(spark, layout.manifest, MANIFEST_SCHEMA).where("status <> 'RUNNING'")
+    failed = last.where("status = 'FAILED'").select(F.get_json_object("details_json", "$.error_message")).collect()
+    assert sorted(r[0] for r in failed) == ["0 of 0 rows are invalid", "40 of 40 rows are invalid"]
+    assert last.where("status = 'SUCCESS'").count() == 2
+
+    with pytest.raises(st.QualityGateError):  # the dirty contents stay eligible, the others are done
+        pl.daily_run(frame, layout, run("day-2"))
+    with pytest.raises(st.LandingError):
+        pl.daily_run(frame.where("path like '%20250725%'"), layout, run("day-3"))
+
+
+def test_a_run_without_dates_changes_nothing(spark, layout):
+    st.refresh_silver_dates(raw_frame(spark, [reading()]), layout, run("run-1"), [BASE_DATE])
+    undated = raw_frame(spark, [reading(timestamp=None, _run_id="run-2")])
+    assert st.run_dates(undated, "run-2") == []
+    for refresh in (lambda: st.refresh_silver_dates(undated, layout, run("run-2"), []), lambda: st.gold_daily_refresh(undated, layout, run("run-2"))):
+        assert refresh()["rows"] == 0
+    assert st.stored(spark, layout.silver, SILVER_SCHEMA).count() == 1
+
+
+def test_history_is_read_by_ranges_of_dates(spark, layout):
+    days = [BASE_DATE + dt.timedelta(days=n) for n in (0, 1, 2, 9)]
+    assert [(end - start + 1) // 86400 for start, end in st.date_ranges(days)] == [3, 1]
+    st.import_raw_history(raw_frame(spark, [reading(timestamp=BASE_EPOCH + 86400 * n) for n in range(12)]), layout)
+    kept = st.history_on(stored_raw(spark, layout), days)
+    assert sorted((r["timestamp"] - BASE_EPOCH) // 86400 for r in kept.collect()) == [0, 1, 2, 9]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "Or(" in plan and "GreaterThanOrEqual(timestamp" in plan
