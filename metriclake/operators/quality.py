@@ -7,6 +7,10 @@ and every copy of a repeated key is rejected.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,19 +136,27 @@ def with_duplicate_counts(df: DataFrame, run_column: str = RUN_COLUMN) -> DataFr
 
 
 def _rules(settings: QualitySettings) -> list[tuple[str, Column]]:
+    """The built-in rules in order, then those of the deployment."""
     rules = local_rule_predicates(settings)
     if settings.check_duplicates:
         rules.append(("duplicate_business_key", duplicate_predicate()))
-    return rules
+    return rules + _caller_rules(settings)
+
+
+def _caller_rules(settings: QualitySettings) -> list[tuple[str, Column]]:
+    return [(code, F.expr(condition)) for code, condition in settings.extra_rules]
+
+
+def fails_alone(settings: QualitySettings | None = None) -> Column:
+    """True where any rule fires that depends on the row alone, so all but the one on repeated keys."""
+    settings = settings or QualitySettings()
+    return reduce(or_, [_fires(rule) for _, rule in local_rule_predicates(settings) + _caller_rules(settings)])
 
 
 def with_flags(df: DataFrame, settings: QualitySettings | None = None) -> DataFrame:
     """Add ``_valid`` (no hard rule fires) and ``_warns`` (the warning fires) as booleans."""
     settings = settings or QualitySettings()
-    fired = [_fires(p) for _, p in _rules(settings)]
-    any_error = fired[0]
-    for f in fired[1:]:
-        any_error = any_error | f
+    any_error = reduce(or_, [_fires(rule) for _, rule in _rules(settings)])
     return df.withColumns({"_valid": ~any_error, "_warns": _fires(warning_predicate())})
 
 
@@ -236,6 +248,33 @@ def quality_gate(summary: DataFrame, settings: QualitySettings | None = None) ->
     )
 
 
+def rule_change_impact(raw: DataFrame, rules: Mapping[str, Column], settings: QualitySettings | None = None) -> DataFrame:
+    """What further row rules would change for every run, before they are adopted.
+
+    ``rules`` gives each rule's name and the condition under which it fires
+    (NULL: it does not).  Returns per run ``input_rows``, the invalid rows and
+    gate result now and with the rules, whether the gate changes, and how many
+    rows each rule fires on, in a column of its name.
+    """
+    settings = settings or QualitySettings()
+    fires = {name: _fires(condition) for name, condition in rules.items()}
+    rows = flagged_rows(raw, settings).withColumn("_valid_new", F.col("_valid") & ~reduce(or_, fires.values(), F.lit(False)))
+    counts = rows.groupBy(RUN_COLUMN).agg(
+        F.count(F.lit(1)).alias("input_rows"),
+        F.count_if(~F.col("_valid")).alias("invalid_now"),
+        F.count_if(~F.col("_valid_new")).alias("invalid_new"),
+        F.count_if("_warns").alias("warning_rows"),
+        *(F.count_if(fired).alias(name) for name, fired in fires.items()),
+    )
+    for when in ("now", "new"):
+        rated = counts.withColumn("invalid_rate", F.col(f"invalid_{when}") / F.col("input_rows"))
+        counts = quality_gate(rated, settings).withColumnRenamed("status", f"gate_{when}").drop("severity", "handling")
+    return counts.select(
+        RUN_COLUMN, "input_rows", "invalid_now", "invalid_new", *fires, "gate_now", "gate_new",
+        (F.col("gate_now") != F.col("gate_new")).alias("gate_changed"),
+    )
+
+
 def rule_counts(candidate: DataFrame, run_column: str = RUN_COLUMN) -> DataFrame:
     """Violations per run and rule, zero counts included, with a status per rule."""
     codes = list(ERROR_CODES) + [WARNING_CODE]

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclake.functions import epoch_date
+from metriclake.functions.time import utc_literal
 from metriclake.jobs import pipeline as pl
 from metriclake.jobs import stages as st
 from metriclake.jobs.audit_log import execute_stage
 from metriclake.operators import audit as au
 from metriclake.operators import quality as q
+from metriclake.plans.readings import latest_run_id
 from metriclake.schema import (
     ANOMALY_SCHEMA,
     GOLD_DAILY_SCHEMA,
@@ -36,6 +38,7 @@ from metriclake.settings import QualitySettings
 from metriclake.sources.sinks import Layout, append, write_runs
 from metriclake.sources.tables import read_landing_table, read_manifest, read_readings, read_run_log
 
+WITHDRAWAL_CUTOFF = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
 CLOCK = dt.datetime(2026, 10, 27, 2, 0, tzinfo=dt.timezone.utc)
 HOURLY_COLUMNS = ("region", "event_hour_utc", "event_date", "total_data_volume_mb", "average_signal_strength",
                   "record_count", "distinct_tower_count")
@@ -257,6 +260,15 @@ def landing_backlog_run(spark: SparkSession, tables: str, run_id: str = "backlog
     return outcomes.select("path", "source_sha256", "outcome", "run_id", "input_rows", "invalid_rows")
 
 
+def withdraw_run(spark: SparkSession, tables: str, before: dt.datetime = WITHDRAWAL_CUTOFF) -> DataFrame:
+    """Take back the last run processed before a time; daily Gold of the dates it had touched."""
+    layout = _setup(spark, "withdraw")
+    raw = read_readings(spark, tables)
+    run = _run(latest_run_id(raw.where(F.col(PROCESSED_COLUMN) < utc_literal(before))))
+    execute_stage(spark, layout, run.run_id, "withdraw", lambda: st.withdraw_run(raw, layout, run))
+    return st.stored(spark, layout.gold_daily, GOLD_DAILY_SCHEMA).select(*DAILY_COLUMNS)
+
+
 def quality_log_append(spark: SparkSession, tables: str, run_id: str | None = None) -> DataFrame:
     """Silver and monitoring for one run over rebuilt tables; the quality-log rows they append."""
     layout, raw = _rebuilt(spark, tables, "quality-log")

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from metriclake.functions.time import utc_literal
 from metriclake.jobs.stages import history_on, run_dates
 from metriclake.operators import anomalies as an
+from metriclake.operators import history as hi
+from metriclake.operators import incidents as inc
 from metriclake.operators import quality as q
 from metriclake.operators import reconcile as rc
 from metriclake.operators import rollups as ro
 from metriclake.operators import versions as v
+from metriclake.operators.regions import spelling_variants
 from metriclake.schema import PROCESSED_COLUMN, RUN_COLUMN
 from metriclake.session import use_utc
 from metriclake.settings import AnomalySettings, QualitySettings
@@ -21,6 +24,8 @@ from metriclake.sources.tables import read_readings, scan_run
 
 # Publication time of the Gold tables that reconciliation compares against.
 GOLD_PUBLISHED_AT = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
+# The two processing times between which Silver changes are listed.
+CHANGES_FROM, CHANGES_TO = GOLD_PUBLISHED_AT, dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
 
 ROLLUP_PAYLOAD = ("tower_id", "timestamp", "signal_strength", "data_volume_mb", "event_hour_utc", "event_date")
 ROW_ID = (RUN_COLUMN, "tower_id", "region", "timestamp", PROCESSED_COLUMN)
@@ -297,6 +302,44 @@ def seasonal_median_approx(spark: SparkSession, tables: str) -> DataFrame:
     return an.approximate_median(current_hourly(_raw(spark, tables)), "volume", AnomalySettings().lookback_days)
 
 
+def service_incidents(spark: SparkSession, tables: str) -> DataFrame:
+    """Anomalous hours and hours without data of each region, joined into incidents."""
+    return inc.service_incidents(_scored(spark, tables))
+
+
+def anomaly_tower_breakdown(spark: SparkSession, tables: str) -> DataFrame:
+    """Every tower's volume in each anomalous hour beside its usual volume."""
+    silver = current_silver(_raw(spark, tables), ROLLUP_PAYLOAD)
+    return inc.tower_breakdown(silver, an.score_hours(ro.hourly_rollup(silver)))
+
+
+# Past states ---------------------------------------------------------------------
+
+
+def silver_changes_between(spark: SparkSession, tables: str, first: dt.datetime = CHANGES_FROM,
+                           second: dt.datetime = CHANGES_TO) -> DataFrame:
+    """Keys whose Silver measures changed between two processing times."""
+    known = [F.col(PROCESSED_COLUMN) < utc_literal(at) for at in (first, second)]
+    return hi.silver_changes(_raw(spark, tables), *known)
+
+
+def daily_total_settling(spark: SparkSession, tables: str, days: tuple[int, ...] = (1, 2, 3, 7, 14, 28)) -> DataFrame:
+    """Totals of every date as they were known some days after it, and whether they had settled."""
+    return hi.settling(_raw(spark, tables), days)
+
+
+def region_spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Regions whose totals are split over several spellings of their name."""
+    return spelling_variants(current_silver(_raw(spark, tables), ROLLUP_PAYLOAD))
+
+
+def rule_change_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """What rejecting infinite, undefined and zero volumes would change for every run."""
+    volume = F.col("data_volume_mb")
+    rules = {"not_finite_rows": F.isnan(volume) | (F.abs(volume) == float("inf")), "zero_rows": volume == 0}
+    return q.rule_change_impact(_raw(spark, tables), rules)
+
+
 # Reconciliation -----------------------------------------------------------------
 
 

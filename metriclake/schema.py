@@ -94,6 +94,14 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+# Runs whose raw rows stay stored but no longer count as history.
+WITHDRAWN_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType(), True),
+        T.StructField("withdrawn_timestamp_utc", T.TimestampType(), True),
+    ]
+)
+
 QUALITY_LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType(), True),

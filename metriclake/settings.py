@@ -9,13 +9,18 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """Row-rule range and the invalid-rate thresholds of the quality gate."""
+    """Row-rule range, further row rules, and the invalid-rate thresholds of the quality gate.
+
+    ``extra_rules`` holds (code, SQL condition) pairs over the raw columns; a
+    row for which the condition is true is rejected under the code.
+    """
 
     signal_min: float = -140.0
     signal_max: float = -20.0
     warning_rate: float = 0.001
     failure_rate: float = 0.01
     check_duplicates: bool = True
+    extra_rules: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
         if not self.signal_min < self.signal_max:

@@ -76,6 +76,10 @@ class Layout:
     def manifest(self) -> str:
         return self.path("audit/source_manifest")
 
+    @property
+    def withdrawn_runs(self) -> str:
+        return self.path("audit/withdrawn_runs")
+
     @property
     def landing_verdicts(self) -> str:
         return self.path("audit/landing_verdicts")

@@ -176,3 +176,12 @@ def test_cluster_settings_apply(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_rules_of_the_deployment_reject_rows_too(spark):
+    settings = QualitySettings(extra_rules=(("zero_volume", "data_volume_mb = 0"), ("far_tower", "tower_id > 1000")))
+    rows = [reading(), reading(tower_id=2, data_volume_mb=0.0), reading(tower_id=1001, data_volume_mb=-0.0), reading(tower_id=3, data_volume_mb=None)]
+    found = {r["tower_id"]: r["_quality_errors"] for r in q.silver_candidate(raw_frame(spark, rows), settings).collect()}
+    assert found == {1: [], 2: ["zero_volume"], 1001: ["zero_volume", "far_tower"], 3: ["data_volume_mb_null"]}
+    impact = q.rule_change_impact(raw_frame(spark, rows), {}).first()
+    assert impact["invalid_now"] == impact["invalid_new"] == 1 and not impact["gate_changed"]
