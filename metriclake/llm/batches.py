@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -44,26 +46,56 @@ def written(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage: a lost executor re-reads the files instead of
     computing every step before them again.
     """
-    path = new_workspace(df.sparkSession, label)
+    return _written(df, new_workspace(df.sparkSession, label))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A function like :func:`written` whose tables are deleted when the block ends.
+
+    What is read after the block must have been written by :func:`written`.
+    """
+    paths = []
+
+    def write(df: DataFrame, label: str) -> DataFrame:
+        paths.append(new_workspace(spark, label))
+        return _written(df, paths[-1])
+
+    try:
+        yield write
+    finally:
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def forget_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of plans that nothing refers to any more.
+
+    It does so when the driver collects garbage, which may not happen for long.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    while name.lower() in (column.lower() for column in df.columns):
+        name += "_"
+    return name
+
+
 def numbered(df: DataFrame) -> tuple[DataFrame, str]:
     """``df`` with a number for each row, and the name of that column.
 
     The numbers follow the order of the input partitions, so they are the same
     each time a table of files is read; they are not for results of a shuffle.
     """
-    name = "row"
-    while name in df.columns:
-        name += "_"
+    name = free_name(df, "row")
     return df.withColumn(name, F.monotonically_increasing_id()), name
 
-
-ROWS_TO_BROADCAST = 2_000_000
-
-
-def small_side(df: DataFrame) -> DataFrame:
-    """A written table of a few numbers per row for a join: broadcast up to a number of rows, else as Spark chooses."""
-    return F.broadcast(df) if df.count() <= ROWS_TO_BROADCAST else df

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metriclake.llm.batches import written
+from metriclake.llm.batches import passing_tables, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,15 +22,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     back, so that no task needs all neighbours of one node.  The links are
     written after each round; the loop ends when a round changes nothing.
     """
-    links = written(_ordered(links), "links")
-    before = _digest(links)
-    while before[0]:
-        links = written(_small_star(_large_star(links)), "links")
-        after = _digest(links)
-        if after == before:
-            break
-        before = after
-    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    with passing_tables(links.sparkSession) as passing:
+        links = passing(_ordered(links), "links")
+        before = _digest(links)
+        while before[0]:
+            links = passing(_small_star(_large_star(links)), "links")
+            after = _digest(links)
+            if after == before:
+                break
+            before = after
+        return written(links.select(F.col("a").alias("node"), F.col("b").alias("component")), "components")
 
 
 def _ordered(links: DataFrame) -> DataFrame:

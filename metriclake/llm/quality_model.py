@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metriclake.llm.batches import Batches, map_batches, slices, small_side, written
+from metriclake.llm.batches import Batches, map_batches, slices, written
 from metriclake.llm.char_ngrams import BITS, GramModel, as_written, count_grams, estimate, grams
 
 GRAMS_IN_A_SHARD = 2_000_000
@@ -39,7 +39,7 @@ def score_quality(
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     ids = written(trusted_ids.select(F.col(id_col).alias("id")).where("id is not null").distinct(), "trusted-ids")
     held_out = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
-    training = rows.where(~held_out).join(small_side(ids), "id", "left_semi")
+    training = rows.where(~held_out).join(ids, "id", "left_semi")
     model = written(estimate(count_grams(training, "text", F.lit("trusted"), as_written), modified=True), "trusted-grams")
     scores = written(_bits(rows, model), "bits")
 
