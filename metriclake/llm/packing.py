@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from metriclake.llm.batches import Batches, map_batches, slices
 
 WORDS_KEPT = 500_000
+WORD_END = "</w>"
 LOOK_AHEAD = 256
 TOKENS_AHEAD = 1 << 20
 
@@ -22,19 +24,24 @@ TOKENS_AHEAD = 1 << 20
 class WordTokenizer:
     """Token ids of whole texts, remembering the ids of words already seen.
 
-    It serves tokenizers that never join characters across a space and drop
-    white space; for them the ids of a text are those of its words in a row.
+    It serves tokenizers that compose characters, make them lower case, mark the
+    end of a word and drop white space; for them the ids of a text are those of
+    its words in a row.  Texts are normalised first, so that few words differ.
     At most ``WORDS_KEPT`` words are remembered at a time.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.normalizer = normalizers.Sequence([])
+        size = self._tokenizer.get_vocab_size()
+        self._ends_word = np.array([(self._tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(size)])
         self._ids: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.replace("\n", " ").split(" ")
+        # Letters are made lower case one by one, so a sigma does not depend on its place.
+        words = normalize("NFC", text).replace("Σ", "σ").lower().replace("\n", " ").split(" ")
         if new := set(words).difference(self._ids):
             if len(self._ids) > WORDS_KEPT:
                 self._ids = {"": b""}
@@ -43,27 +50,21 @@ class WordTokenizer:
         return b"".join([self._ids[word] for word in words])
 
     def _learn(self, words: set[str]) -> None:
-        """Encode runs of letters together, other words one by one.
-
-        A run of letters is one piece, but for rare letters that normalisation
-        takes apart; then there are more pieces than words, and none is used.
-        """
-        plain = [word for word in words if word.isalpha()]
-        found = self._tokenizer.encode(" ".join(plain), add_special_tokens=False)
-        if plain and found.word_ids[-1] == len(plain) - 1:
-            raw = np.array(found.ids, "<u4").tobytes()
-            cuts = 4 * np.searchsorted(np.array(found.word_ids), np.arange(len(plain) + 1))
-            self._ids.update(zip(plain, (raw[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())), strict=True))
+        """Encode runs of letters together; a full stop or comma after one is a piece of its own."""
+        stems = {word: word[:-1] for word in words if word[-1] in ".," and word[:-1].isalpha()}
+        plain = [word for word in {*words, *stems.values()} if word.isalpha() and word not in self._ids]
+        raw = np.array(self._tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = 4 * np.flatnonzero(self._ends_word[raw]) + 4 if len(raw) else []
+        if len(cuts) == len(plain):  # else some letter is unknown to the tokenizer
+            whole, cuts = raw.tobytes(), [0, *cuts]
+            self._ids.update(zip(plain, (whole[a:b] for a, b in zip(cuts, cuts[1:])), strict=False))
         for word in words:
-            if word not in self._ids:
-                self._ids[word] = self._one(word)
+            if word in stems:
+                self._ids[word] = self._one(stems[word]) + self._one(word[-1])
+            else:
+                self._one(word)
 
     def _one(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[:-1].isalpha():  # full stops and commas are pieces of their own
-            return self._known(word[:-1]) + self._known(word[-1])
-        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _known(self, word: str) -> bytes:
         if word not in self._ids:
             self._ids[word] = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return self._ids[word]

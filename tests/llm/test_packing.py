@@ -1,4 +1,5 @@
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -26,6 +27,15 @@ def test_word_memory_gives_the_ids_of_whole_texts():
         assert [*np.frombuffer(tokenizer.encode(text or ""), "<u4"), 2] == whole_ids(text)
 
 
+def test_ids_of_random_unicode_equal_those_of_whole_texts():
+    tokenizer, rng = WordTokenizer(PATH), random.Random(1)
+    texts = ["সময়, সময়.", "पढ़, पढ़.", "J\u030c, ΑΣ. ΣΑΣ", "ﬁn, İstanbul. ẞ"]
+    for low, high in ((0x20, 0x250), (0x300, 0x590), (0x900, 0xE00), (0x1E00, 0x2100), (0xAC00, 0xAD00), (0x20, 0x2FFF)):
+        texts += ["".join(chr(rng.choice((32, 44, 46, 10, rng.randrange(low, high)))) for _ in range(60)) for _ in range(300)]
+    for text in texts:
+        assert [*np.frombuffer(tokenizer.encode(text), "<u4"), 2] == whole_ids(text)
+
+
 @pytest.mark.parametrize("partitions", [1, 3])
 def test_every_id_lies_in_one_piece_and_sequences_need_no_padding(spark, partitions):
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, start int")
