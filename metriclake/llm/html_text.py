@@ -13,12 +13,14 @@ from pyspark.sql import types as T
 
 from metriclake.llm.batches import Batches, map_batches, slices
 
-# Comments, tags (quoted attribute values may hold ">"), and an unfinished tag at the end.
+# Comments, tags (values in quotes right after "=" may hold ">"), and an unfinished tag at the end.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+VALUES = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>]+)""")
+HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])""", re.I)
+INVISIBLE = re.compile(r"""aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe svg math xmp noembed noframes".split())
@@ -40,6 +42,11 @@ BOILERPLATE_NAMES = frozenset(
 )
 CONTENT_NAMES = frozenset("article body content entry main page post story text".split())
 COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words beside which a boilerplate word in an id still means boilerplate: "related-posts", but not "related-work".
+PLACE_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container form icons inner items links list posts section slot stories top wrap wrapper".split()
+)
 ABOUT_OTHERS = frozenset("has no with without".split())  # "has-sidebar" is not a sidebar
 
 
@@ -118,13 +125,19 @@ class Page:
             return "tag"
         if not attributes:
             return ""
-        names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower().split()
-        words = {word for parts in (re.split(r"[\W_]+", name) for name in names) if parts[0] not in ABOUT_OTHERS for word in parts}
-        if HIDDEN.search(attributes):
+        if HIDDEN.search(VALUES.sub("=", attributes)) or INVISIBLE.search(attributes):
             return "hidden"
-        if not COMMENT_NAMES.isdisjoint(words):
-            return "comments"
-        return "" if BOILERPLATE_NAMES.isdisjoint(words) else "name"
+        inside = self._times_open["article"] or self._times_open["main"]
+        kinds = set()
+        for attribute, *values in NAMES.findall(attributes):
+            of_text = attribute.lower() == "id" and (tag in HEADINGS or inside)  # often made from the words of a heading
+            for name in "".join(values).lower().split():
+                parts = re.split(r"[\W_]+", name)
+                words = BOILERPLATE_NAMES.intersection(parts)
+                if parts[0] in ABOUT_OTHERS or not words or (of_text and (tag in HEADINGS or not PLACE_WORDS.union(words).issuperset(parts))):
+                    continue
+                kinds.add("name" if COMMENT_NAMES.isdisjoint(words) else "comments")
+        return min(kinds, default="")
 
     def container(self, node: int) -> int:
         """The outermost article around a node, else main element, else element named as content; else the node itself."""
@@ -135,7 +148,7 @@ class Page:
                 found[self.tag[at]] = at
             elif self.tag[at] not in ("html", "body") and any(
                 CONTENT_NAMES.issuperset(re.split(r"[\W_]+", name))
-                for names in NAMES.findall(self.attributes[at]) for name in "".join(names).lower().split()
+                for _, *names in NAMES.findall(self.attributes[at]) for name in "".join(names).lower().split()
             ):
                 found["named"] = at
             at = self.parent[at]
@@ -250,8 +263,8 @@ def main_text(html: str | None) -> str:
     blocks: dict[int, list[str]] = {}
     for node, block, raw in page.texts:
         if taken[node] or (node in path and not page.dropped[node]):
-            blocks.setdefault(block, []).append(raw)
-    lines = (" ".join(unescape("".join(parts)).split()) for parts in blocks.values())
+            blocks.setdefault(block, []).append(unescape(raw))
+    lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 
 

@@ -28,6 +28,8 @@ class LanguageModel:
 
     def judge(self, text: str | None) -> tuple[str, float, bool, float | None]:
         """Language, score, whether it is accepted, and bits per character under it."""
+        if not self.model.names:
+            return UNKNOWN, 0.0, True, None  # nothing to reject it by
         bits, count = self.bits(text)
         if not count:
             return UNKNOWN, 0.0, False, None
@@ -58,7 +60,8 @@ def fit_languages(
     of ``sample_by`` (by default of the text), which bounds the models and their
     estimation.  A tenth of the draw is kept for calibration: a language
     accepts texts up to half-way between the median bits per character of its
-    own texts and of the others'.  Raises ``ValueError`` if no row is labelled.
+    own texts and of the others'.  If no row is labelled, every text is ``und``
+    with score 0, and none is rejected.
     """
     labelled = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0)).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
@@ -66,7 +69,8 @@ def fit_languages(
     )
     totals = {r[0]: r[1] for r in labelled.groupBy("lang").agg(F.sum(F.length("text"))).collect()}
     if not totals:
-        raise ValueError("no labelled text to learn languages from")
+        nothing = {"model": pa.string(), "size": pa.int32(), "is_weight": pa.bool_(), "gram": pa.int64(), "value": pa.float64()}
+        return LanguageModel(GramModel(pa.schema(list(nothing.items())).empty_table(), []), np.zeros(0))
     shares = F.create_map(*(F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, characters / n))))
     drawn = labelled.withColumn("place", F.col("draw") / shares[F.col("lang")]).where("place < 1")
     rows = estimate(count_grams(drawn.where("place >= 0.1"), "text", F.col("lang"), letters_only)).toArrow()

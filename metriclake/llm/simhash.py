@@ -75,9 +75,11 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
         raise ValueError("max_bits must be 0, 2 or 4")
     flips = [sum(1 << bit for bit in bits) for k in range(max_bits // 2 + 1) for bits in combinations(range(64), k)]
     masks = F.lit(np.array(flips, np.uint64).view(np.int64).tolist())
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # Spark would merge the small rows before they grow
     meetings = (
         prints.select("fingerprint")
         .distinct()
+        .repartition(tasks)
         .select("fingerprint", F.explode(masks).alias("mask"))
         .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
         .groupBy("variant")

@@ -66,3 +66,18 @@ def test_rows(spark):
     got = sorted((tuple(r) for r in extract_main_text(df).collect()), key=repr)
     assert got == sorted([(1, "u", TEXT, len(TEXT)), (1, "u", "", 0), (None, None, "é", 1)], key=repr)
     assert extract_main_text(df.limit(0)).count() == 0
+
+
+def test_article_text_behind_odd_attributes_stays():
+    words = "<p>Plain words of a story that goes on for a while.</p>" * 5
+    text = "\n".join(["Plain words of a story that goes on for a while."] * 5)
+    odd = [
+        ('<p class="a"">Kept</p>', "Kept"), ("<p data-x=it's>Kept</p>", "Kept"), ('<h2 id="related-work">Kept</h2>', "Kept"),
+        ('<h2 id="search">Kept</h2>', "Kept"), ('<section id="search-algorithms"><p>Kept</p></section>', "Kept"),
+        ('<p class="mt-4 hidden lg:block">Kept</p>', "Kept"), ("<p>a&<i>copy</i></p>", "a&copy"), ('<p title="a>b">Kept</p>', "Kept"),
+        ('<p data-id="search">Kept</p>', "Kept"), ("<p hidden>Gone</p>", None), ('<p class=x hidden="">Gone</p>', None),
+        ('<div id="related-posts"><p>Gone</p></div>', None), ('<div style="display: none">Gone</div>', None), ('<div class="share-bar">Gone</div>', None),
+    ]
+    for part, kept in odd:
+        page = f"<body><nav><a>Menu</a></nav><article>{words}{part}{words}</article><footer>Someone</footer>"
+        assert main_text(page) == "\n".join([text, kept, text] if kept else [text, text]), part
