@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,6 +16,8 @@ from metriclake.session import new_workspace
 
 PACKAGE_PARENT = os.path.dirname(os.path.dirname(os.path.abspath(metriclake.__file__)))
 
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -50,8 +51,14 @@ def written(df: DataFrame, label: str) -> DataFrame:
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")  # nothing needs the shuffle files once the table is written
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
@@ -74,15 +81,6 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def forget_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of plans that nothing refers to any more.
-
-    It does so when the driver collects garbage, which may not happen for long.
-    """
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until ``df`` has no such column."""
     while name.lower() in (column.lower() for column in df.columns):
