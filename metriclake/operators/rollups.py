@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metriclake.functions.sums import steady_sum, sum_of_parts, sum_parts
+from metriclake.schema import KEY_COLUMNS, RAW_PARTITIONS
 
 MEASURE_COLUMNS = (
     "total_data_volume_mb",
@@ -145,26 +146,32 @@ def daily_volume_pivot(daily: DataFrame, dates: Sequence[dt.date] | None = None)
     return pivoted.agg(F.sum("total_data_volume_mb"))
 
 
-# Natural preview order of each stored dataset (ascending, NULLs first).  Raw rows
-# are ordered by partition and then key, so a preview reads like the stored layout.
-NATURAL_ORDER = {
-    "bronze": ("_ingestion_date", "_run_id", "region", "tower_id", "timestamp"),
-    "silver": ("event_timestamp_utc", "region", "tower_id"),
-    "quarantine": ("timestamp", "region", "tower_id"),
-    "gold_hourly": ("event_hour_utc", "region"),
-    "gold_daily": ("event_date", "region"),
-    "run_log": ("started_timestamp_utc", "stage"),
-    "quality_log": ("check_timestamp_utc", "stage", "check_name"),
-    "manifest": ("event_timestamp_utc", "processing_date", "run_id"),
-    "anomalies": ("event_hour_utc", "region"),
+# What tells the rows of each stored dataset apart, its time column last.
+DATASET_KEYS = {
+    "silver": ("region", "tower_id", "event_timestamp_utc"),
+    "quarantine": ("region", "tower_id", "timestamp"),
+    "gold_hourly": HOURLY_KEY,
+    "gold_daily": DAILY_KEY,
+    "anomalies": HOURLY_KEY,
+    "run_log": ("stage", "started_timestamp_utc"),
+    "quality_log": ("stage", "check_name", "check_timestamp_utc"),
+    "manifest": ("processing_date", "run_id", "event_timestamp_utc"),
 }
 
 
+def natural_order(dataset: str) -> tuple[str, ...]:
+    """Sort columns of a dataset: time first, then the rest of its key; raw rows as they are stored."""
+    if dataset == "bronze":
+        return *RAW_PARTITIONS, *(column.removesuffix("_trimmed") for column in KEY_COLUMNS)
+    *others, time = DATASET_KEYS[dataset]
+    return time, *others
+
+
 def ordered_preview(df: DataFrame, dataset: str, n: int = 20) -> DataFrame:
     """First ``n`` rows in the dataset's natural order, ascending with NULLs first.
 
     Sort columns absent from ``df`` are ignored.  Spark plans this as a
     top-k (``TakeOrderedAndProject``), so only ``n`` rows per task move.
     """
-    order = [F.col(c).asc_nulls_first() for c in NATURAL_ORDER[dataset] if c in df.columns]
+    order = [F.col(c).asc_nulls_first() for c in natural_order(dataset) if c in df.columns]
     return df.orderBy(*order).limit(n) if order else df.limit(n)

@@ -19,7 +19,8 @@ from metriclake.jobs import stages as st
 from metriclake.jobs.audit_log import execute_stage
 from metriclake.operators import audit as au
 from metriclake.operators import quality as q
-from metriclake.plans.readings import latest_run_id
+from metriclake.operators import reconcile as rc
+from metriclake.plans.readings import GOLD_PUBLISHED_AT, ROW_ID, current_hourly, latest_run_id, published_and_current
 from metriclake.schema import (
     ANOMALY_SCHEMA,
     GOLD_DAILY_SCHEMA,
@@ -253,6 +254,52 @@ def daily_run_all_stages(spark: SparkSession, tables: str, run_id: str = "daily-
     return st.stored(spark, layout.run_log, RUN_LOG_SCHEMA).where(F.col("run_id") == run_id)
 
 
+def quarantine_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Every candidate row labelled QUARANTINE or ACCEPTED, the rejected ones stored in quarantine."""
+    layout = _setup(spark, "split")
+    raw = read_readings(spark, tables)
+    st.quarantine_runs(raw, layout, _run("quarantine"))
+    return q.split_sides(q.silver_candidate(raw)).select(*ROW_ID, "side", "_quality_errors")
+
+
+def quality_gate(spark: SparkSession, tables: str) -> DataFrame:
+    """Gate verdict of every run, logged, with its rejected rows in quarantine."""
+    layout = _setup(spark, "gate")
+    raw = read_readings(spark, tables)
+    return st.gate_runs(raw, layout, _run("gate"), raw).select(RUN_COLUMN, "invalid_rate", "status", "severity", "handling")
+
+
+def multi_date_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Anomaly table over every event date present, each date against its own baseline, as stored."""
+    layout = _setup(spark, "anomalies")
+    return st.store_scores(current_hourly(read_readings(spark, tables)), layout, _run("anomalies")).select(
+        "region", "event_hour_utc", "event_date", "hour_of_day_utc", "baseline_count",
+        "volume_robust_z", "signal_robust_z", "anomaly_reasons", "anomaly_status",
+    )
+
+
+def reconciliation_verdict(spark: SparkSession, tables: str, published_at: dt.datetime = GOLD_PUBLISHED_AT) -> DataFrame:
+    """Mismatch count and verdict per grain, logged; a mismatch fails the monitoring stage once anomalies are stored."""
+    layout = _setup(spark, "reconciliation")
+    run = _run("reconciliation")
+    current, hourly, daily = published_and_current(spark, tables, published_at)
+    verdict = st.stored_once(rc.reconciliation_verdict(rc.reconcile_both_grains(current, hourly, daily)), layout.path("audit/verdict"))
+
+    def monitor() -> dict:
+        st.store_scores(hourly, layout, run)
+        found = {r["grain"]: int(r["mismatches"]) for r in verdict.collect()}
+        st.log_reconciliation(spark, layout, run, found)
+        if any(found.values()):
+            raise st.ReconciliationError(f"{sum(found.values())} Silver/Gold groups differ")
+        return found
+
+    try:
+        execute_stage(spark, layout, run.run_id, "monitoring", monitor)
+    except st.ReconciliationError:
+        pass
+    return verdict
+
+
 def landing_backlog_run(spark: SparkSession, tables: str, run_id: str = "backlog") -> DataFrame:
     """Every landing file processed as its own run: rejected, skipped, stopped at the gate or published."""
     layout = _setup(spark, "backlog")

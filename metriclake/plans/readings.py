@@ -87,11 +87,6 @@ def silver_candidate(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def quarantine_split(spark: SparkSession, tables: str) -> DataFrame:
-    """Every candidate row labelled QUARANTINE or ACCEPTED."""
-    return q.split_sides(_candidate(spark, tables)).select(*ROW_ID, "side", "_quality_errors")
-
-
 def quarantine_by_source(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected rows per source file, run and rule: which feeds send which faults."""
     return q.rejects_by_source(_candidate(spark, tables))
@@ -107,13 +102,6 @@ def quality_summary(spark: SparkSession, tables: str) -> DataFrame:
     return q.quality_summary(_candidate(spark, tables))
 
 
-def quality_gate(spark: SparkSession, tables: str) -> DataFrame:
-    """Per-run gate verdict."""
-    return q.quality_gate(q.quality_summary(_candidate(spark, tables))).select(
-        RUN_COLUMN, "invalid_rate", "status", "severity", "handling"
-    )
-
-
 def rule_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Violations per run and rule, zeros included."""
     return q.rule_counts(_candidate(spark, tables))
@@ -280,18 +268,6 @@ def anomaly_status(spark: SparkSession, tables: str) -> DataFrame:
     return _scored(spark, tables).select("region", "event_hour_utc", "event_date", "baseline_count", "anomaly_status")
 
 
-def multi_date_anomalies(spark: SparkSession, tables: str) -> DataFrame:
-    """Anomaly table over every event date present, each date against its own baseline.
-
-    With every date requested there is nothing to prune, so all hourly rows
-    are scored by the one window.
-    """
-    return _scored(spark, tables).select(
-        "region", "event_hour_utc", "event_date", "hour_of_day_utc", "baseline_count",
-        "volume_robust_z", "signal_robust_z", "anomaly_reasons", "anomaly_status",
-    )
-
-
 def anomaly_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per event date: evaluated, eligible and anomalous hours and the check status."""
     return an.anomaly_summary(_scored(spark, tables))
@@ -343,7 +319,7 @@ def rule_change_impact(spark: SparkSession, tables: str) -> DataFrame:
 # Reconciliation -----------------------------------------------------------------
 
 
-def _published_and_current(spark: SparkSession, tables: str, published_at: dt.datetime):
+def published_and_current(spark: SparkSession, tables: str, published_at: dt.datetime):
     raw = _raw(spark, tables)
     current = current_silver(raw, ROLLUP_PAYLOAD)
     earlier = current_silver(raw.where(F.col(PROCESSED_COLUMN) < utc_literal(published_at)), ROLLUP_PAYLOAD)
@@ -353,15 +329,10 @@ def _published_and_current(spark: SparkSession, tables: str, published_at: dt.da
 
 def reconcile_groups(spark: SparkSession, tables: str, published_at: dt.datetime = GOLD_PUBLISHED_AT) -> DataFrame:
     """Groups where Gold as published differs from a fresh rollup of current Silver."""
-    current, hourly, daily = _published_and_current(spark, tables, published_at)
+    current, hourly, daily = published_and_current(spark, tables, published_at)
     return rc.reconcile_both_grains(current, hourly, daily)
 
 
-def reconciliation_verdict(spark: SparkSession, tables: str, published_at: dt.datetime = GOLD_PUBLISHED_AT) -> DataFrame:
-    """Mismatch count and verdict per grain."""
-    return rc.reconciliation_verdict(reconcile_groups(spark, tables, published_at))
-
-
 def lineage_columns(spark: SparkSession, tables: str) -> DataFrame:
     """File date and name validity derived from each source path, against the stored values."""
     from metriclake.sources.lineage import lineage_agreement

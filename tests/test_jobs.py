@@ -15,8 +15,11 @@ from metriclake.schema import (
     EXPECTED_HEADER, GOLD_DAILY_SCHEMA, GOLD_HOURLY_SCHEMA, LANDING_SCHEMA, MANIFEST_SCHEMA, QUALITY_LOG_SCHEMA,
     QUARANTINE_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA, SILVER_SCHEMA,
 )
+from metriclake.plans import jobs
 from metriclake.sources.sinks import Layout, write_runs
+from metriclake.sources.tables import read_run_log
 from tests.rows import BASE_EPOCH, PROCESSED, raw_frame, reading
+from tests.support import data_dir
 
 CLOCK = dt.datetime(2025, 7, 24, 12, 30, tzinfo=dt.timezone.utc)
 BASE_DATE = dt.date(2025, 7, 23)
@@ -274,3 +277,18 @@ def test_history_is_read_by_ranges_of_dates(spark, layout):
     assert sorted((r["timestamp"] - BASE_EPOCH) // 86400 for r in kept.collect()) == [0, 1, 2, 9]
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "Or(" in plan and "GreaterThanOrEqual(timestamp" in plan
+
+
+def test_log_queries_return_what_the_jobs_append(spark):
+    folder = data_dir("sf0.001")
+    history = read_run_log(spark, folder)
+    log = jobs.run_log_append(spark, folder)
+    assert log.exceptAll(history).select("run_id", "stage", "status").collect() == [("alerting", "alerting", "SUCCESS")]
+    manifest = jobs.manifest_append(spark, folder)
+    claims = manifest.where("run_id = 'manifest-claim'").groupBy("source_sha256").agg(F.sort_array(F.collect_list("status")).alias("s"))
+    assert {tuple(r["s"]) for r in claims.collect()} == {("RUNNING", "SUCCESS")}
+    checks = {r["check_name"]: r["status"] for r in jobs.monitoring_run(spark, folder).collect()}
+    assert checks.pop("historical_anomaly_detection") in ("PASS", "WARN", "INSUFFICIENT_HISTORY")
+    assert checks == {"silver_gold_hourly_reconciliation": "PASS", "silver_gold_daily_reconciliation": "PASS"}
+    names = {r["check_name"] for r in jobs.quality_log_append(spark, folder).collect()}
+    assert names == {"row_quality_summary", "quality_gate", "historical_anomaly_detection", *checks}
