@@ -169,7 +169,7 @@ def test_daily_volume_pivot_has_a_column_per_date(spark):
 
 def test_every_dataset_has_a_preview_order(spark):
     df = spark.createDataFrame([(2, "b"), (1, "a"), (None, "c")], "stage_order int, stage string")
-    for dataset in ro.NATURAL_ORDER:
+    for dataset in ("bronze", *ro.DATASET_KEYS):
         assert ro.ordered_preview(df, dataset, 2).count() == 2
     logs = spark.createDataFrame([(3, "x"), (1, "y")], "started_timestamp_utc int, stage string")
     assert [r[0] for r in ro.ordered_preview(logs, "run_log").collect()] == [1, 3]
