@@ -36,19 +36,6 @@ def letters_only() -> np.ndarray:
     return table
 
 
-@cache
-def as_written() -> np.ndarray:
-    """Code point to symbol: itself, with white space as one symbol and digits as another."""
-    table = (np.arange(sys.maxunicode + 1) & 0xFFFF).astype(np.uint16)
-    table[0] = 1
-    for code in range(0x3001):
-        if chr(code).isspace():
-            table[code] = ord(" ")
-        elif chr(code).isdigit():
-            table[code] = ord("0")
-    return table
-
-
 def grams(text: str, table: np.ndarray) -> Iterator[np.ndarray]:
     """All grams of ``ORDER`` symbols of a text in pieces, one gram ending at each symbol.
 
@@ -107,15 +94,14 @@ def _shorter(gram: str, size: int) -> Column:
     return F.col(gram).bitwiseAND(F.lit((1 << BITS * size) - 1))
 
 
-def estimate(counts: DataFrame, modified: bool = False) -> DataFrame:
+def estimate(counts: DataFrame) -> DataFrame:
     """Interpolated Kneser-Ney estimates from the counts of each model.
 
     Returns ``model``, ``size``, ``is_weight``, ``gram`` and ``value``: the log2
     probability of the last symbol of a gram after the others, or, where
     ``is_weight``, what a context leaves to the next shorter one.  Grams shorter
     than ``ORDER`` are counted by how many different symbols stand before them.
-    The discount is one number per model and size, or with ``modified`` one
-    each for counts of one, two and more.
+    The discount is one number per model and size.
     """
     levels = {ORDER: written(counts, "gram-counts")}
     for size in range(ORDER - 1, 0, -1):
@@ -126,8 +112,7 @@ def estimate(counts: DataFrame, modified: bool = False) -> DataFrame:
         whole = Window.partitionBy("model", "context")  # at most one row for each symbol
         level = (
             levels[size]
-            .join(_discounts(levels[size], modified), "model")
-            .withColumn("cut", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))
+            .join(_discounts(levels[size]), "model")
             .withColumn("context", context)
             .withColumn("total", F.sum("n").over(whole))
             .withColumn("weight", F.sum("cut").over(whole) / F.col("total"))
@@ -152,16 +137,11 @@ def estimate(counts: DataFrame, modified: bool = False) -> DataFrame:
     return out
 
 
-def _discounts(level: DataFrame, modified: bool) -> DataFrame:
-    """Discounts of each model from how many grams occur once to four times; never 0, nor the whole count."""
-    t = [F.count_if(F.col("n") == k).cast("double") for k in range(1, 5)]
-    share = t[0] / F.greatest(t[0] + 2 * t[1], F.lit(1.0))
-    if modified:
-        d = [k - (k + 1) * share * t[k] / F.greatest(t[k - 1], F.lit(1.0)) for k in (1, 2, 3)]
-    else:
-        d = [share] * 3
-    bounded = [F.least(F.greatest(x, F.lit(0.1)), F.lit(k - 0.1)) for k, x in enumerate(d, 1)]
-    return level.groupBy("model").agg(*(x.alias(f"d{k}") for k, x in enumerate(bounded, 1)))
+def _discounts(level: DataFrame) -> DataFrame:
+    """The discount of each model from how many grams occur once and twice; never 0, nor a whole count."""
+    once, twice = (F.count_if(F.col("n") == k).cast("double") for k in (1, 2))
+    share = once / F.greatest(once + 2 * twice, F.lit(1.0))
+    return level.groupBy("model").agg(F.least(F.greatest(share, F.lit(0.1)), F.lit(0.9)).alias("cut"))
 
 
 class GramModel:

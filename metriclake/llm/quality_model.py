@@ -1,113 +1,158 @@
-"""Text quality by perplexity under a character model of trusted text."""
+"""Text quality by perplexity under a word model of trusted text."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metriclake.llm.batches import Batches, map_batches, slices, written
-from metriclake.llm.char_ngrams import BITS, GramModel, as_written, count_grams, estimate, grams
+from metriclake.llm.batches import Batches, map_batches, numbered, passing_tables, slices, written
+from metriclake.llm.word_ngrams import WordNumbers, count_words, estimate, gram_keys
 
-GRAMS_IN_A_SHARD = 2_000_000
-PAIR = (1 << 2 * BITS) - 1
+COMMON_GRAMS = 1_000_000
+FILTER_BITS = 1 << 27
 
 
 def score_quality(
     docs: DataFrame,
     trusted_ids: DataFrame,
     quantile: float = 0.995,
+    order: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> DataFrame:
-    """Perplexity per character of every document, and whether it is as low as that of trusted text.
+    """Perplexity per word of every document, and whether it is as low as that of trusted text.
 
     ``trusted_ids`` has the ids of trusted documents in ``id_col``.  All of
     their text, but for every tenth id, trains an interpolated modified
-    Kneser-Ney model.  Those tenths, which the model has not seen, set the
-    limit of each language: the given quantile of their perplexities, or of
-    those of all languages where a language has none.
+    Kneser-Ney model of ``order`` words.  Those tenths, which the model has not
+    seen, set the limit of each language: the given quantile of their
+    perplexities, or of those of all languages where a language has none.
 
     Returns ``id_col``, ``lang_col``, ``perplexity``, ``max_perplexity`` and
-    ``keep``, one row per row of ``docs``.  A null or empty text has a null
-    perplexity and is not kept; without any trusted text all others are kept.
-    Other columns are ignored.
+    ``keep``, one row per row of ``docs``.  A null text or one of white space
+    has a null perplexity and is not kept.  Without any trusted text all others
+    are kept, with perplexity 1.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    ids = written(trusted_ids.select(F.col(id_col).alias("id")).where("id is not null").distinct(), "trusted-ids")
     held_out = F.pmod(F.xxhash64("id"), F.lit(10)) == 0
-    training = rows.where(~held_out).join(ids, "id", "left_semi")
-    model = written(estimate(count_grams(training, "text", F.lit("trusted"), as_written), modified=True), "trusted-grams")
-    scores = written(_bits(rows, model), "bits")
-
-    unseen = scores.where(held_out & F.col("bits").isNotNull()).join(ids, "id", "left_semi")
-    limit = F.percentile_approx("bits", quantile, 10_000).alias("limit")
-    overall = unseen.agg(limit).first()[0]
-    limits = unseen.groupBy("lang").agg(limit).select(F.col("lang").alias("of"), "limit")
-    most = F.coalesce("limit", F.lit(overall).cast("double"), F.lit(float("inf")))
-    return (
-        scores.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left")
-        .select(
+    with passing_tables(docs.sparkSession) as write:
+        ids = write(trusted_ids.select(F.col(id_col).alias("id")).where("id is not null").distinct(), "trusted-ids")
+        model, unseen = _fit(rows.where(~held_out).join(ids, "id", "left_semi"), order, write)
+        scores = write(_bits(rows, model, unseen, order, write), "bits")
+        trusted = scores.where(held_out & F.col("bits").isNotNull()).join(ids, "id", "left_semi")
+        limit = F.percentile_approx("bits", quantile, 10_000).alias("limit")
+        overall = trusted.agg(limit).first()[0]
+        limits = trusted.groupBy("lang").agg(limit).select(F.col("lang").alias("of"), "limit")
+        most = F.coalesce("limit", F.lit(overall).cast("double"), F.lit(float("inf")))
+        judged = scores.join(limits, F.col("lang").eqNullSafe(F.col("of")), "left").select(
             F.col("id").alias(id_col),
             F.col("lang").alias(lang_col),
             F.pow(F.lit(2.0), "bits").alias("perplexity"),
             F.pow(F.lit(2.0), most).alias("max_perplexity"),
             F.coalesce(F.col("bits") <= most, F.lit(False)).alias("keep"),
         )
+        return written(judged, "quality")
+
+
+def _fit(texts: DataFrame, order: int, write: Callable[[DataFrame, str], DataFrame]) -> tuple[DataFrame, float]:
+    with passing_tables(texts.sparkSession) as write_here:
+        counts = write_here(count_words(texts, order), "word-counts")
+        if counts.isEmpty():
+            return texts.sparkSession.createDataFrame([], "key long, value float, n long"), 0.0
+        model, unseen = estimate(counts, order, write_here)
+        return write(model.withColumn("value", F.col("value").cast("float")), "word-model"), unseen
+
+
+@dataclass
+class Summary:
+    """Of a model of any size: the values of its most common grams, and a filter that all its grams pass."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    bits: np.ndarray
+
+    def look_up(self, keys: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
+        """The sum over common grams, and which of the others the model may know."""
+        gain, common = 0.0, np.zeros(len(keys), bool)
+        if len(self.keys):
+            place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            common = self.keys[place] == keys
+            gain = float(self.values[place[common]] @ counts[common])
+        slot = keys & np.uint64(FILTER_BITS - 1)
+        passes = self.bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)
+        return gain, ~common & passes.astype(bool)
+
+
+def _summary(model: DataFrame) -> Summary:
+    """Holds at most ``COMMON_GRAMS`` grams and ``FILTER_BITS`` bits, however large the model."""
+    step = F.floor(F.log2("n") * 4)
+    least, held = None, 0
+    for row in sorted(model.groupBy(step.alias("step")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > COMMON_GRAMS:
+            break
+        least = row.step
+    common = model.where(step >= least if least is not None else F.lit(False)).select("key", "value").toArrow()
+    keys = common["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
+    filled = (
+        model.groupBy(F.shiftright(slot, 6).alias("at"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits"))
+        .toArrow()
     )
+    bits = np.zeros(FILTER_BITS // 64, np.uint64)
+    bits[filled["at"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return Summary(keys[order], common["value"].to_numpy()[order].astype(float), bits)
 
 
-def _bits(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """``id``, ``lang`` and ``bits`` per character of every row.
+def _bits(
+    rows: DataFrame, model: DataFrame, unseen: float, order: int, write: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    """``id``, ``lang`` and ``bits`` per word of every row.
 
-    The model is divided into shards of bounded size by the two symbols before
-    a gram's last one, so that a shard holds all that its grams back off to.
-    Each shard is sent to the executors and meets all documents; the partial
-    sums of a document are then added up.
+    Tasks count the grams of each document and add up the common ones, which
+    would be hot keys in a join.  The rest, without grams that the model cannot
+    know, is joined with the model, which is spread over the executors.
     """
-    shards = max(1, -(-model.count() // GRAMS_IN_A_SHARD))
-    parts = None
-    for shard in range(shards):
-        part = _partial_bits(rows, GramModel(model.where(_in_shard(shard, shards)).toArrow(), ["trusted"]), shard, shards)
-        parts = part if parts is None else parts.unionByName(part)
-    # Repeated rows share an id and text: their sums stay in proportion, and each gets its row back.
-    summed = parts.groupBy("id", "lang", "text_hash").agg(
-        F.sum("bits").alias("bits"), F.sum("characters").alias("characters"), (F.count("*") / shards).cast("int").alias("copies")
-    )
-    return summed.select(
-        "id", "lang", F.when(F.col("characters") > 0, F.col("bits") / F.col("characters")).alias("bits"),
-        F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"),
-    ).drop("copy")
-
-
-def _in_shard(shard: int, shards: int) -> Column:
-    """Rows of the model that grams of the shard need; short grams are needed by all."""
-    before_last = F.when(F.col("is_weight"), F.col("gram")).otherwise(F.shiftrightunsigned("gram", BITS))
-    return (F.col("size") < 3) | (F.pmod(before_last.bitwiseAND(F.lit(PAIR)), F.lit(shards)) == shard)
-
-
-def _partial_bits(rows: DataFrame, model: GramModel, shard: int, shards: int) -> DataFrame:
     schema = T.StructType([
-        rows.schema["id"], rows.schema["lang"], T.StructField("text_hash", T.LongType()),
-        T.StructField("bits", T.DoubleType()), T.StructField("characters", T.LongType()),
+        rows.schema["id"], rows.schema["lang"], T.StructField("words", T.LongType()), T.StructField("gain", T.DoubleType()),
+        T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("counts", T.ArrayType(T.IntegerType())),
     ])
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(_summary(model))
 
     def run(batches: Batches) -> Batches:
+        numbers = WordNumbers()
         for batch in (part for whole in batches for part in slices(whole)):
-            bits, characters = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
-            for at, text in enumerate(batch.column("text").to_pylist()):
-                for found in grams(text or "", as_written()):
-                    if shards > 1:
-                        found = found[(found >> np.uint64(BITS) & np.uint64(PAIR)) % np.uint64(shards) == shard]
-                    bits[at] -= shared.value.log2(found).sum(dtype=float)
-                    characters[at] += len(found)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("lang"), batch.column("text_hash"), pa.array(bits), pa.array(characters)],
-                schema.names,
-            )
-
-    return map_batches(rows.select("id", "lang", "text", F.xxhash64("text").alias("text_hash")), run, schema)
+            sizes, gains, keys, counts = [], [], [], []
+            for text in batch.column("text").to_pylist():
+                words = numbers.of_text(text, order)
+                found, times = np.unique(np.concatenate(gram_keys(words, order)), return_counts=True)
+                gain, rest = shared.value.look_up(found, times)
+                sizes.append(max(len(words) - order + 1, 0))
+                gains.append(gain)
+                keys.append(found[rest].view(np.int64))
+                counts.append(times[rest].astype(np.int32))
+            ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x))) for x in (keys, counts)]
+            columns = [batch.column("id"), batch.column("lang"), pa.array(sizes, pa.int64()), pa.array(gains, pa.float64()), *lists]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    texts, row = numbered(write(map_batches(rows, run, schema), "word-grams"))
+    rare = (
+        texts.select(row, F.inline(F.arrays_zip("keys", "counts")).alias("key", "times"))
+        .join(model.select("key", "value"), "key")
+        .groupBy(row)
+        .agg(F.sum(F.col("times") * F.col("value")).alias("more"))
+    )
+    gain = F.col("gain") + F.coalesce("more", F.lit(0.0))
+    return texts.select(row, "id", "lang", "words", "gain").join(rare, row, "left").select(
+        "id", "lang", F.when(F.col("words") > 0, -(F.lit(unseen) + gain / F.col("words"))).alias("bits")
+    )
