@@ -63,7 +63,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of a document that is the notice of a known licence."""
+    """Every passage of a document that is the text or notice of a known licence."""
     return license_scan.scan_licenses(_table(spark, folder, "documents"))
 
 
