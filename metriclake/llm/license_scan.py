@@ -102,9 +102,9 @@ def scan_licenses(
     ``licenses`` has the template texts of each licence, of two words or more.
     A passage has as many words as its template, and the Dice coefficient of
     their distinct word bigrams, with repeated ones of the passage counted as
-    unmatched, is at least ``min_dice``.  Of overlapping passages the one with
-    the highest coefficient stays, then the longest, the first licence in the
-    alphabet and the first in the text.
+    unmatched, is at least ``min_dice``.  It stays if no passage that shares a
+    word with it is better: has a higher coefficient or, where equal, is longer,
+    of an earlier licence in the alphabet or earlier in the text.
 
     Returns ``id_col``, ``first_word`` (from 0), ``n_words``, ``license`` and
     ``dice``.  Null and empty texts have no rows, repeated rows are scanned one
@@ -138,17 +138,12 @@ def scan_licenses(
         .withColumn("dice", 2 * F.size(F.collect_set("pair").over(passage)) / needed)
         .where(F.col("dice") >= min_dice)
     )
-    # Passages of one template that overlap form a group, of which the best stays.
-    in_order = whole.orderBy("at")
-    starts = F.col("at") > F.coalesce(F.lag("at").over(in_order) + F.col("length"), F.lit(-1))
-    best = (
-        alike.withColumn("group", F.sum(starts.cast("int")).over(in_order))
-        .groupBy(*template, "group")
-        .agg(F.max(F.struct("dice", "length", (-F.col("at")).alias("back"), "id")).alias("best"))
-        .select("row", "license", "best.*")
-    )
+    # The same with a length of one word more reaches all passages that share a word.
+    overlapping = whole.orderBy(F.expr("at * 1000000L div (length + 1)")).rangeBetween(-999_999, 999_999)
+    own = F.struct("dice", (-F.col("at")).alias("back"))
+    best = alike.withColumn("best", F.max(own).over(overlapping)).where(F.col("best") == own)
     one = F.struct(
-        (-F.col("dice")).alias("worse"), (-F.col("length")).alias("shorter"), "license", (-F.col("back")).alias("first"), "id"
+        (-F.col("dice")).alias("worse"), (-F.col("length")).alias("shorter"), "license", F.col("at").alias("first"), "id"
     )
     rivals = best.groupBy("row").agg(F.collect_list(one).alias("all"))
 
