@@ -15,7 +15,11 @@ history; :func:`dates_to_rescore` gives the dates that must be rescored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metriclake.functions import codes_where, hour_of_day, lower_median, robust_z
@@ -26,6 +30,7 @@ from metriclake.settings import AnomalySettings
 INSUFFICIENT_HISTORY = "INSUFFICIENT_HISTORY"
 ANOMALY = "ANOMALY"
 PASS = "PASS"
+MAINTENANCE = "MAINTENANCE"
 
 # Reason code per metric prefix and the direction that alerts.
 REASONS = (
@@ -36,6 +41,7 @@ REASONS = (
 )
 
 _DAY = "_day_number"
+_QUIET = "_under_maintenance"
 
 
 def _baseline_window(lookback_days: int) -> Window:
@@ -46,26 +52,34 @@ def _baseline_window(lookback_days: int) -> Window:
     )
 
 
-def with_history(hourly: DataFrame, lookback_days: int = 28) -> DataFrame:
-    """Attach ``hour_of_day_utc``, ``baseline_count`` and each metric's baseline array."""
+def with_history(hourly: DataFrame, lookback_days: int = 28, usable: Column | None = None) -> DataFrame:
+    """Attach ``hour_of_day_utc``, ``baseline_count`` and each metric's baseline array.
+
+    Rows for which ``usable`` is not true are in no baseline (default: all are).
+    """
     w = _baseline_window(lookback_days)
     df = hourly.withColumns(
         {"hour_of_day_utc": hour_of_day("event_hour_utc"), _DAY: F.unix_date("event_date")}
     )
-    cols = {"baseline_count": F.count(F.lit(1)).over(w)}
+
+
+    def point(value: Column) -> Column:
+        return value if usable is None else F.when(usable, value)
+
+    cols = {"baseline_count": F.count(point(F.lit(1))).over(w)}
     for prefix, metric in ANOMALY_METRICS.items():
-        cols[f"_{prefix}_history"] = F.collect_list(metric).over(w)
+        cols[f"_{prefix}_history"] = F.collect_list(point(F.col(metric))).over(w)
     return df.withColumns(cols)
 
 
-def with_baseline(hourly: DataFrame, lookback_days: int = 28) -> DataFrame:
+def with_baseline(hourly: DataFrame, lookback_days: int = 28, usable: Column | None = None) -> DataFrame:
     """Add each metric's lower median and MAD; rows without history get count 0 and NULLs.
 
     Medians and MADs keep their metric's type.  Sorted baselines, medians and
     deviations are separate columns, each referenced more than once, so the
     optimizer keeps them as computed values instead of inlining and re-sorting.
     """
-    df = with_history(hourly, lookback_days)
+    df = with_history(hourly, lookback_days, usable)
     n = F.col("baseline_count")
     df = df.withColumns({f"_{p}_sorted": F.sort_array(f"_{p}_history") for p in ANOMALY_METRICS})
     df = df.withColumns(
@@ -122,13 +136,18 @@ def with_scores(baselined: DataFrame) -> DataFrame:
     )
 
 
-def with_reasons(scored: DataFrame, threshold: float = 6.0) -> DataFrame:
-    """List the metrics breaching the threshold in their alerting direction."""
+def breaches(threshold: float) -> list[tuple[str, Column]]:
+    """Each reason code with the condition on the scores that raises it."""
     parts = []
     for prefix, code, direction in REASONS:
         z = F.col(f"{prefix}_robust_z")
         parts.append((code, F.abs(z) >= threshold if direction == "both" else z <= -threshold))
-    return scored.withColumn("anomaly_reasons", codes_where(parts))
+    return parts
+
+
+def with_reasons(scored: DataFrame, threshold: float = 6.0) -> DataFrame:
+    """List the metrics breaching the threshold in their alerting direction."""
+    return scored.withColumn("anomaly_reasons", codes_where(breaches(threshold)))
 
 
 def with_status(reasoned: DataFrame, min_history: int = 7) -> DataFrame:
@@ -157,16 +176,66 @@ ANOMALY_COLUMNS = (
 )
 
 
-def score_hours(hourly: DataFrame, settings: AnomalySettings | None = None) -> DataFrame:
-    """Score every hourly row against its own seasonal baseline."""
+def score_hours(hourly: DataFrame, settings: AnomalySettings | None = None, maintenance: DataFrame | None = None) -> DataFrame:
+    """Score every hourly row against its own seasonal baseline.
+
+    ``maintenance`` has planned windows: ``region`` (NULL for all regions),
+    ``start_utc`` and ``end_utc``, the end excluded.  Hours that a window touches
+    are scored too, but are in no baseline, have no reasons and get the status
+    MAINTENANCE.
+    """
     settings = settings or AnomalySettings()
-    return (
-        with_baseline(hourly, settings.lookback_days)
+    usable = None
+    if maintenance is not None:
+        hourly, usable = _with_maintenance(hourly, maintenance), ~F.col(_QUIET)
+    scored = (
+        with_baseline(hourly, settings.lookback_days, usable)
         .transform(with_scores)
         .transform(lambda df: with_reasons(df, settings.threshold))
         .transform(lambda df: with_status(df, settings.min_history))
-        .select(*ANOMALY_COLUMNS)
     )
+    if maintenance is not None:
+        scored = scored.withColumns({
+            "anomaly_reasons": F.when(usable, F.col("anomaly_reasons")).otherwise(F.array().cast("array<string>")),
+            "anomaly_status": F.when(usable, F.col("anomaly_status")).otherwise(MAINTENANCE),
+        })
+    return scored.select(*ANOMALY_COLUMNS)
+
+
+def _with_maintenance(hourly: DataFrame, windows: DataFrame) -> DataFrame:
+    """Mark the hours that a window touches; windows are spread over their hours, so that they join by equality."""
+    last = F.col("end_utc") - F.expr("interval 1 microsecond")
+    hours = windows.where("start_utc < end_utc").select(
+        "region", F.explode(F.sequence(F.date_trunc("hour", "start_utc"), last, F.expr("interval 1 hour"))).alias("event_hour_utc")
+    ).distinct()
+    everywhere = hours.where("region is null").select("event_hour_utc", F.lit(True).alias("_everywhere"))
+    here = hours.where("region is not null").withColumn("_here", F.lit(True))
+    marked = hourly.join(everywhere, "event_hour_utc", "left").join(here, ["region", "event_hour_utc"], "left")
+    return marked.withColumn(_QUIET, F.coalesce("_everywhere", "_here", F.lit(False))).drop("_everywhere", "_here")
+
+
+def threshold_sweep(hourly: DataFrame, lookbacks: Sequence[int], thresholds: Sequence[int], min_history: int = 7) -> DataFrame:
+    """How many hours each threshold would have flagged with each lookback, in all and per reason.
+
+    One row for each lookback and threshold, also where nothing is flagged.  The
+    hours are scored once for each lookback, and all thresholds are counted in
+    one aggregation.
+    """
+    names = {"volume": "volume_hours", "signal": "signal_hours", "records": "record_hours", "towers": "tower_hours"}
+
+    def counted(threshold: int) -> Column:
+        conditions = [condition for _, condition in breaches(threshold)]
+        flagged = reduce(or_, [F.coalesce(condition, F.lit(False)) for condition in conditions])
+        per_reason = [F.count_if(c).alias(names[prefix]) for (prefix, _, _), c in zip(REASONS, conditions, strict=True)]
+        return F.struct(F.lit(threshold).alias("threshold"), F.count_if(flagged).alias("anomalous_hours"), *per_reason)
+
+    def swept(days: int) -> DataFrame:
+        eligible = with_scores(with_baseline(hourly, days)).where(F.col("baseline_count") >= min_history)
+        counts = eligible.agg(F.count(F.lit(1)).alias("eligible_hours"), *(counted(t).alias(f"at_{i}") for i, t in enumerate(thresholds)))
+        return counts.select(F.lit(days).alias("lookback_days"), "eligible_hours", F.inline(F.array(*counts.columns[1:])))
+
+    rows = reduce(DataFrame.unionByName, map(swept, lookbacks))
+    return rows.select("lookback_days", "threshold", "eligible_hours", "anomalous_hours", *names.values())
 
 
 def history_window_for(dates: DataFrame, lookback_days: int) -> DataFrame:

@@ -8,8 +8,9 @@ each other's tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metriclake.functions import epoch_date
@@ -20,6 +21,7 @@ from metriclake.jobs.audit_log import execute_stage
 from metriclake.operators import audit as au
 from metriclake.operators import quality as q
 from metriclake.operators import reconcile as rc
+from metriclake.operators.replay import milliseconds_as_seconds
 from metriclake.plans.readings import GOLD_PUBLISHED_AT, ROW_ID, current_hourly, latest_run_id, published_and_current
 from metriclake.schema import (
     ANOMALY_SCHEMA,
@@ -40,6 +42,14 @@ from metriclake.sources.sinks import Layout, append, write_runs
 from metriclake.sources.tables import read_landing_table, read_manifest, read_readings, read_run_log
 
 WITHDRAWAL_CUTOFF = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
+PLANNED_MAINTENANCE = tuple(
+    (region, dt.datetime.fromisoformat(f"{start}+00:00"), dt.datetime.fromisoformat(f"{end}+00:00"))
+    for region, start, end in (
+        ("Metro Core", "2026-10-06T01:00", "2026-10-06T05:00"),
+        ("Lakeside", "2026-10-12T22:30", "2026-10-13T02:00"),
+        (None, "2026-10-18T02:00", "2026-10-18T04:30"),
+    )
+)
 CLOCK = dt.datetime(2026, 10, 27, 2, 0, tzinfo=dt.timezone.utc)
 HOURLY_COLUMNS = ("region", "event_hour_utc", "event_date", "total_data_volume_mb", "average_signal_strength",
                   "record_count", "distinct_tower_count")
@@ -278,6 +288,19 @@ def multi_date_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def maintenance_aware_anomalies(spark: SparkSession, tables: str, windows: Sequence[tuple] = PLANNED_MAINTENANCE) -> DataFrame:
+    """The stored anomaly table with planned maintenance left out of alerts and baselines.
+
+    A window is a region (None: all), its start and its end, which is excluded.
+    """
+    layout = _setup(spark, "maintenance")
+    planned = spark.createDataFrame(list(windows), "region string, start_utc timestamp, end_utc timestamp")
+    return st.store_scores(current_hourly(read_readings(spark, tables)), layout, _run("maintenance"), planned).select(
+        "region", "event_hour_utc", "event_date", "baseline_count",
+        "volume_robust_z", "signal_robust_z", "anomaly_reasons", "anomaly_status",
+    )
+
+
 def reconciliation_verdict(spark: SparkSession, tables: str, published_at: dt.datetime = GOLD_PUBLISHED_AT) -> DataFrame:
     """Mismatch count and verdict per grain, logged; a mismatch fails the monitoring stage once anomalies are stored."""
     layout = _setup(spark, "reconciliation")
@@ -316,6 +339,16 @@ def withdraw_run(spark: SparkSession, tables: str, before: dt.datetime = WITHDRA
     return st.stored(spark, layout.gold_daily, GOLD_DAILY_SCHEMA).select(*DAILY_COLUMNS)
 
 
+def quarantine_replay(spark: SparkSession, tables: str, repair: Column | None = None) -> DataFrame:
+    """Repair quarantined rows (default: timestamps sent in milliseconds) and tell what became of each."""
+    layout = _setup(spark, "replay")
+    repair = milliseconds_as_seconds() if repair is None else repair
+    return st.replay_quarantine(read_readings(spark, tables), layout, _run("replay"), repair).select(
+        RUN_COLUMN, F.col("region_trimmed").alias("region"), "tower_id", "timestamp", "event_date",
+        "signal_strength", "data_volume_mb", "outcome", F.col("_quality_errors").alias("remaining_errors"),
+    )
+
+
 def quality_log_append(spark: SparkSession, tables: str, run_id: str | None = None) -> DataFrame:
     """Silver and monitoring for one run over rebuilt tables; the quality-log rows they append."""
     layout, raw = _rebuilt(spark, tables, "quality-log")

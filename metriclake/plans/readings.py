@@ -278,6 +278,12 @@ def seasonal_median_approx(spark: SparkSession, tables: str) -> DataFrame:
     return an.approximate_median(current_hourly(_raw(spark, tables)), "volume", AnomalySettings().lookback_days)
 
 
+def anomaly_threshold_sweep(spark: SparkSession, tables: str, lookbacks: tuple[int, ...] = (14, 28),
+                            thresholds: tuple[int, ...] = (3, 4, 5, 6, 8, 10)) -> DataFrame:
+    """Hours that other thresholds and lookbacks would have flagged over the whole history."""
+    return an.threshold_sweep(current_hourly(_raw(spark, tables)), lookbacks, thresholds, AnomalySettings().min_history)
+
+
 def service_incidents(spark: SparkSession, tables: str) -> DataFrame:
     """Anomalous hours and hours without data of each region, joined into incidents."""
     return inc.service_incidents(_scored(spark, tables))
@@ -333,6 +339,13 @@ def reconcile_groups(spark: SparkSession, tables: str, published_at: dt.datetime
     return rc.reconcile_both_grains(current, hourly, daily)
 
 
+def hourly_daily_agreement(spark: SparkSession, tables: str, published_at: dt.datetime = GOLD_PUBLISHED_AT) -> DataFrame:
+    """Dates whose daily totals, last refreshed at ``published_at``, differ from their hours of today."""
+    raw = _raw(spark, tables)
+    earlier = current_silver(raw.where(F.col(PROCESSED_COLUMN) < utc_literal(published_at)), ROLLUP_PAYLOAD)
+    return rc.hourly_daily_agreement(current_hourly(raw), ro.daily_rollup(earlier))
+
+
 def lineage_columns(spark: SparkSession, tables: str) -> DataFrame:
     """File date and name validity derived from each source path, against the stored values."""
     from metriclake.sources.lineage import lineage_agreement

@@ -80,6 +80,10 @@ class Layout:
     def withdrawn_runs(self) -> str:
         return self.path("audit/withdrawn_runs")
 
+    @property
+    def repaired_rows(self) -> str:
+        return self.path("bronze/repaired_readings")
+
     @property
     def landing_verdicts(self) -> str:
         return self.path("audit/landing_verdicts")

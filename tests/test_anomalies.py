@@ -96,3 +96,40 @@ def test_summary_status(spark):
     got = {r["event_date"]: r["status"] for r in an.anomaly_summary(an.score_hours(hourly(spark, points))).collect()}
     assert got[START] == "INSUFFICIENT_HISTORY"
     assert got[START + dt.timedelta(days=8)] == "WARN"
+
+
+def planned(spark, *windows):
+    return spark.createDataFrame(list(windows), "region string, start_utc timestamp, end_utc timestamp")
+
+
+def test_maintenance_raises_no_alert_and_is_no_history(spark):
+    quiet = (0.0, -100.0, 0, 0)
+    hours = hourly(spark, [(d, quiet if d in (3, 9) else (100.0, -80.0, 20, 10)) for d in range(11)])
+
+    def at(day, hour, minute=0):
+        return dt.datetime.combine(START + dt.timedelta(days=day), dt.time(hour, minute))
+
+    windows = planned(
+        spark, ("North", at(3, 10, 59), at(3, 12)), (None, at(3, 9), at(3, 11)),  # both touch the same hour
+        (None, at(9, 9), at(9, 10, 1)),
+        ("South", at(4, 0), at(5, 0)), ("North", at(5, 8), at(5, 10)), ("North", at(6, 11), at(6, 12)), ("North", at(7, 10), at(7, 10)),  # none of these does
+    )
+    rows = {r["event_date"]: r for r in an.score_hours(hours, maintenance=windows).collect()}
+    found = [(rows[d]["baseline_count"], rows[d]["anomaly_status"], rows[d]["anomaly_reasons"]) for d in sorted(rows)]
+    assert found[3] == (3, "MAINTENANCE", []) and found[9] == (8, "MAINTENANCE", [])
+    assert found[10] == (8, "PASS", []) and found[4][0] == 3
+    assert [status for _, status, _ in found].count("MAINTENANCE") == 2
+
+
+def test_without_windows_maintenance_changes_nothing(spark):
+    hours = hourly(spark, [(d, (100.0 + d, -80.0, 20, 10)) for d in range(9)])
+    assert sorted(an.score_hours(hours, maintenance=planned(spark)).collect()) == sorted(an.score_hours(hours).collect())
+
+
+def test_threshold_sweep_counts_every_threshold(spark):
+    hours = hourly(spark, [(d, (100.0 + d % 3, -80.0, 20, 10)) for d in range(10)] + [(10, (107.0, -80.0, 20, 10))])
+    counts = {(r["lookback_days"], r["threshold"]): r.asDict() for r in an.threshold_sweep(hours, (7, 14), (3, 10)).collect()}
+    assert {k: (r["eligible_hours"], r["anomalous_hours"], r["volume_hours"], r["signal_hours"]) for k, r in counts.items()} == {
+        (7, 3): (4, 1, 1, 0), (7, 10): (4, 0, 0, 0), (14, 3): (4, 1, 1, 0), (14, 10): (4, 0, 0, 0)}
+    empty = an.threshold_sweep(hours.limit(0), (7,), (3,)).first()
+    assert (empty["eligible_hours"], empty["anomalous_hours"]) == (0, 0)

@@ -190,3 +190,20 @@ def test_tower_availability_counts_silent_towers(spark):
         dt.date(2025, 8, 21): (2, 0, 2),  # two of the four were last seen on 07-23
         dt.date(2025, 8, 22): (0, 1, 0),  # last seen 07-24, outside the 28 days before
     }
+
+
+def test_hours_agree_with_days_however_large_the_totals(spark):
+    schema = "region string, event_date date, total_data_volume_mb double, average_signal_strength double, record_count long"
+    day = dt.date(2025, 7, 1)
+    hours = [("big", day, 1e15 / 3 + h / 7, -80.1 - h / 9, 3 + h) for h in range(24)]
+    records = sum(h[4] for h in hours)
+    signal = sum(h[3] * h[4] for h in hours) / records
+    nan, inf = float("nan"), float("inf")
+    hours += [("nan", day, nan, -80.0, 1), ("was finite", day, inf, -80.0, 1), ("other", day, 1.0, -80.0, 2), ("no day", day, 1.0, -80.0, 1)]
+    days = [
+        ("big", day, sum(sorted(h[2] for h in hours[:24])) + 0.5, signal, records), ("nan", day, nan, -80.0, 1),
+        ("was finite", day, 5.0, -80.0, 1), ("other", day, 1.1, -80.0, 3), ("no hours", day, 1.0, -80.0, 1),
+    ]
+    found = rc.hourly_daily_agreement(spark.createDataFrame(hours, schema), spark.createDataFrame(days, schema))
+    assert {r["region"]: r["reasons"] for r in found.collect()} == {
+        "was finite": ["volume_sum"], "other": ["volume_sum", "record_count"], "no day": ["missing_in_daily"], "no hours": ["missing_in_hourly"]}
