@@ -114,7 +114,8 @@ def mine_hard_negatives(
 
     Vectors are stored in blocks by dimension, and all anchors of a block travel
     together to every block, once for positives and once for negatives, so no
-    task needs all rows of a label.
+    task needs all rows of a label.  A task takes one such pair at a time, as
+    each holds megabytes.
     """
     blocks = written(_blocks(vectors, is_anchor, mining.scale, id_col, label_col, vector_col), "vector-columns")
     anchors = blocks.where(F.length("anchor_rows") > 0).select(
@@ -124,7 +125,7 @@ def mine_hard_negatives(
     positives = _best(
         _meet(anchors, blocks, _positives_in(mining.positives), f"anchor_id long, {_FOUND}"), one_anchor, mining.positives
     )
-    positives = written(positives.withColumnRenamed("rank", "place"), "positives")
+    positives = written(positives.withColumnRenamed("rank", "place"), "positives", rows_at_once=1)
     wanted = positives.groupBy("anchor_block").agg(  # at most a block of anchors with a few positives each
         F.collect_list(F.struct("anchor_row", "place", "score")).alias("wanted")
     )
@@ -132,6 +133,7 @@ def mine_hard_negatives(
         _meet(anchors.join(wanted, "anchor_block"), blocks, _negatives_in(mining), f"place int, {_FOUND}"),
         [*one_anchor, "place"], mining.negatives,
     )
+    negatives = written(negatives, "negatives", rows_at_once=1)
     return negatives.join(
         positives.select(*one_anchor, "place", "anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score")),
         [*one_anchor, "place"],
@@ -165,7 +167,7 @@ def _meet(anchors: DataFrame, blocks: DataFrame, search, schema: str) -> DataFra
             kind = np.float64 if exact else object  # else whole numbers of any size
             yield from search(row, ids, labels, _whole(asked, kind), _whole(block, kind))
 
-    return map_batches(everywhere.join(dealt, ["dim", "slot"]), run, schema)
+    return map_batches(everywhere.join(dealt.hint("merge"), ["dim", "slot"]), run, schema)
 
 
 def _anchors(row: dict):
