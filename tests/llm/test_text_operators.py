@@ -6,10 +6,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from metriclake.llm.batches import passing_tables
 from metriclake.llm.decontamination import ItemIndex, find_contamination, plain_words, remove_contaminated
 from metriclake.llm.language_id import fit_languages, identify_languages, keep_known_languages
 from metriclake.llm.license_scan import LICENSES, scan_licenses
-from metriclake.llm.line_dedup import drop_repeated_lines, shingles
+from metriclake.llm.line_dedup import FIRST, _links_in_large_buckets, drop_repeated_lines, shingles, sketches
 from metriclake.llm.quality_model import score_quality
 
 SYLLABLES = {"aa": "tha ing her on ed th er and".split(), "bb": "über sch ein ung keit ge ßen ich".split()}
@@ -184,3 +185,15 @@ def test_copies_are_found_within_a_large_family_of_lines(spark, tmp_path, count)
     assert found >= 0.97 * len(copies)
     alone = [at for at in range(count) if at % 10]
     assert sum(at in left for at in alone) >= 0.97 * len(alone)
+
+
+def test_large_buckets_lose_no_similar_lines(spark):
+    rng = random.Random(5)
+    lines = [sentence(rng, "aa", 12) for _ in range(700)]
+    lines += [line + "x" for line in lines[1:]]  # only these pairs are similar, and none is like the first line
+    codes = FIRST.signatures(lines)
+    rows = [(7, i, int(s), line, i == 0) for i, (line, s) in enumerate(zip(lines, sketches(codes), strict=True))]
+    members = spark.createDataFrame(rows, "band long, hash long, sketch long, key string, linked boolean")
+    with passing_tables(spark) as passing:
+        links = {tuple(sorted(r)) for r in _links_in_large_buckets(members, 0.8, passing).collect()}
+    assert links == {(i, i + 699) for i in range(1, 700)}
