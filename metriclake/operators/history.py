@@ -26,20 +26,23 @@ def silver_states(raw: DataFrame, known: Mapping[str, Column], settings: Quality
 
     ``known`` says for each state which raw rows it has (``event_date`` may be
     used).  A struct holds ``data_volume_mb``, ``signal_strength`` and the run
-    id; it is NULL where the state's Silver lacks the key.  Rows are combined
-    by run and key, then by key, both before they are shuffled, however many
-    states there are.
+    id; it is NULL where the state's Silver lacks the key.  Rows are dealt out by
+    key once, however many states there are, then combined by run and by key.
     """
     settings = settings or QualitySettings()
-    rows = normalize_event_time(raw).where(key_is_valid())
-    row = F.when(~fails_alone(settings), F.struct(*MEASURES, RUN_COLUMN))
+    states = {name: f"_{name}" for name in known}
+    row = F.when(~fails_alone(settings), F.struct(*MEASURES)).alias("_row")
+    rows = normalize_event_time(raw).where(key_is_valid()).select(
+        *KEY_COLUMNS, "event_date", RUN_COLUMN, PROCESSED_COLUMN, row, *(known[name].alias(has) for name, has in states.items())
+    ).repartition(*KEY_COLUMNS)
+    row = F.when(F.col("_row").isNotNull(), F.struct(*(F.col(f"_row.{name}") for name in MEASURES), RUN_COLUMN))
     by_run = rows.groupBy(*KEY_COLUMNS, "event_date", RUN_COLUMN).agg(*(
         F.struct(
-            F.count_if(has).alias("rows"),
-            F.max(F.when(has, F.col(PROCESSED_COLUMN))).alias("processed"),
-            F.max_by(row, F.when(has, F.col(PROCESSED_COLUMN))).alias("row"),
+            F.count_if(F.col(has)).alias("rows"),
+            F.max(F.when(F.col(has), F.col(PROCESSED_COLUMN))).alias("processed"),
+            F.max_by(row, F.when(F.col(has), F.col(PROCESSED_COLUMN))).alias("row"),
         ).alias(name)
-        for name, has in known.items()
+        for name, has in states.items()
     ))
     allowed = F.lit(1) if settings.check_duplicates else F.lit(None)
 
