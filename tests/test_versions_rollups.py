@@ -13,6 +13,8 @@ from metriclake.operators import quality as q
 from metriclake.operators import reconcile as rc
 from metriclake.operators import rollups as ro
 from metriclake.operators import versions as v
+from metriclake.plans import readings
+from metriclake.settings import QualitySettings
 from tests.rows import BASE_EPOCH, PROCESSED, raw_frame, reading
 
 LATER = PROCESSED + dt.timedelta(hours=1)
@@ -207,3 +209,38 @@ def test_hours_agree_with_days_however_large_the_totals(spark):
     found = rc.hourly_daily_agreement(spark.createDataFrame(hours, schema), spark.createDataFrame(days, schema))
     assert {r["region"]: r["reasons"] for r in found.collect()} == {
         "was finite": ["volume_sum"], "other": ["volume_sum", "record_count"], "no day": ["missing_in_daily"], "no hours": ["missing_in_hourly"]}
+
+
+def _odd_history():
+    late, bad = {"_run_id": "run-2", "_processed_timestamp_utc": LATER}, {"signal_strength": -300.0}
+    return [
+        reading(), reading(**late, data_volume_mb=7.0),  # corrected
+        reading(tower_id=2), reading(tower_id=2, **late, **bad),  # removed by an invalid correction
+        reading(tower_id=3), reading(tower_id=3, data_volume_mb=5.0),  # repeated within a run
+        reading(tower_id=4), reading(tower_id=4, _processed_timestamp_utc=LATER),  # the run was stored twice
+        reading(tower_id=5, region=" North ", _file_date=None), reading(tower_id=6, _file_date=dt.date(2025, 7, 1)),
+        reading(tower_id=7, **bad), reading(tower_id=None), reading(tower_id=None), reading(timestamp=1 << 60), reading(region=None),
+    ]
+
+
+@pytest.mark.parametrize("check_duplicates", [True, False])
+def test_silver_from_raw_rows_equals_silver_from_verdicts(spark, check_duplicates):
+    settings = QualitySettings(check_duplicates=check_duplicates)
+    raw = raw_frame(spark, _odd_history())
+    one, other = v.current_silver(raw, settings=settings), v.silver_rows(q.flagged_rows(raw, settings))
+    assert set(one.columns) == set(other.columns)
+    rows = sorted(one.select(other.columns).collect(), key=str)
+    assert rows == sorted(other.collect(), key=str)
+    assert len(rows) == (3 if check_duplicates else 5)
+
+
+def test_silver_moves_the_history_once(spark, tmp_path):
+    raw_frame(spark, _odd_history()).write.parquet(f"{tmp_path}/tower_readings.parquet")
+    plan = readings.silver_snapshot(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_run_summary_equals_the_summary_of_verdicts(spark):
+    raw = raw_frame(spark, _odd_history())
+    one, other = q.run_summary(raw), q.quality_summary(q.flagged_rows(raw))
+    assert sorted(one.select(other.columns).collect()) == sorted(other.collect())
