@@ -292,3 +292,26 @@ def test_log_queries_return_what_the_jobs_append(spark):
     assert checks == {"silver_gold_hourly_reconciliation": "PASS", "silver_gold_daily_reconciliation": "PASS"}
     names = {r["check_name"] for r in jobs.quality_log_append(spark, folder).collect()}
     assert names == {"row_quality_summary", "quality_gate", "historical_anomaly_detection", *checks}
+
+
+def test_runs_are_applied_in_order_with_one_write_for_the_same_turn_of_all_dates(spark, layout, monkeypatch):
+    day, hour = dt.timedelta(days=1), dt.timedelta(hours=1)
+    rows = [reading(_run_id=f"run-{n}", timestamp=BASE_EPOCH + n * 86400, _processed_timestamp_utc=PROCESSED + n * day) for n in range(5)]
+    second = {"_run_id": "second", "_processed_timestamp_utc": PROCESSED + 9 * day}
+    rows += [reading(**second, tower_id=2), reading(**second, timestamp=BASE_EPOCH + 86400, signal_strength=None)]
+    rows.append(reading(_run_id="third", tower_id=3, _processed_timestamp_utc=PROCESSED + 9 * day + hour))
+    states = []
+
+    def replace(*args, write=st.replace_dates):
+        result = write(*args)
+        stored = st.stored(spark, layout.silver, SILVER_SCHEMA).groupBy("event_date").count().collect()
+        states.append((len(args[3]), {(r[0] - BASE_DATE).days: r[1] for r in stored}))
+        return result
+
+    monkeypatch.setattr(st, "replace_dates", replace)
+    assert st.apply_runs_in_order(raw_frame(spark, rows), layout, run("all")) == 3
+    assert states == [
+        (5, {0: 1, 1: 1, 2: 1, 3: 1, 4: 1}),
+        (2, {0: 2, 2: 1, 3: 1, 4: 1}),  # the second run made the only row of one date invalid
+        (1, {0: 3, 2: 1, 3: 1, 4: 1}),
+    ]
