@@ -244,3 +244,9 @@ def test_run_summary_equals_the_summary_of_verdicts(spark):
     raw = raw_frame(spark, _odd_history())
     one, other = q.run_summary(raw), q.quality_summary(q.flagged_rows(raw))
     assert sorted(one.select(other.columns).collect()) == sorted(other.collect())
+
+
+def test_rollups_count_towers_where_silver_was_built(spark):
+    hourly = ro.hourly_rollup(v.current_silver(raw_frame(spark, [reading()])))
+    moves = hourly._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert moves == 2  # the history by tower, then the counts by hour
