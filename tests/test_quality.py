@@ -185,3 +185,11 @@ def test_rules_of_the_deployment_reject_rows_too(spark):
     assert found == {1: [], 2: ["zero_volume"], 1001: ["zero_volume", "far_tower"], 3: ["data_volume_mb_null"]}
     impact = q.rule_change_impact(raw_frame(spark, rows), {}).first()
     assert impact["invalid_now"] == impact["invalid_new"] == 1 and not impact["gate_changed"]
+
+
+def test_stored_repeated_keys_give_the_same_verdicts_without_moving_rows(spark, tmp_path):
+    raw = raw_frame(spark, [reading(), reading(), reading(tower_id=2), reading(tower_id=None), reading(tower_id=None)])
+    q.duplicate_keys(q.normalize_event_time(raw)).write.parquet(str(tmp_path / "repeated"))
+    quick = q.silver_candidate(raw, repeated=spark.read.parquet(str(tmp_path / "repeated")))
+    assert "Exchange hashpartitioning" not in quick._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, quick.collect())) == sorted(map(str, q.silver_candidate(raw).collect()))
