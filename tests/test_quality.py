@@ -193,3 +193,9 @@ def test_stored_repeated_keys_give_the_same_verdicts_without_moving_rows(spark,
     quick = q.silver_candidate(raw, repeated=spark.read.parquet(str(tmp_path / "repeated")))
     assert "Exchange hashpartitioning" not in quick._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(str, quick.collect())) == sorted(map(str, q.silver_candidate(raw).collect()))
+
+
+def test_repeated_keys_are_counted_in_all_shuffle_partitions(spark):
+    raw = raw_frame(spark, 2 * [reading(tower_id=tower) for tower in range(1, 200)])
+    repeated = q.duplicate_keys(q.normalize_event_time(raw))
+    assert repeated.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
