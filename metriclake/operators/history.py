@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from metriclake.functions.sums import steady_sum
 from metriclake.operators.quality import fails_alone, key_is_valid, normalize_event_time
 from metriclake.schema import KEY_COLUMNS, PROCESSED_COLUMN, RUN_COLUMN
+from metriclake.session import dealt_out
 from metriclake.settings import QualitySettings
 
 MEASURES = ("data_volume_mb", "signal_strength")
@@ -34,7 +35,7 @@ def silver_states(raw: DataFrame, known: Mapping[str, Column], settings: Quality
     row = F.when(~fails_alone(settings), F.struct(*MEASURES)).alias("_row")
     rows = normalize_event_time(raw).where(key_is_valid()).select(
         *KEY_COLUMNS, "event_date", RUN_COLUMN, PROCESSED_COLUMN, row, *(known[name].alias(has) for name, has in states.items())
-    ).repartition(*KEY_COLUMNS)
+    ).transform(dealt_out, *KEY_COLUMNS)
     row = F.when(F.col("_row").isNotNull(), F.struct(*(F.col(f"_row.{name}") for name in MEASURES), RUN_COLUMN))
     by_run = rows.groupBy(*KEY_COLUMNS, "event_date", RUN_COLUMN).agg(*(
         F.struct(

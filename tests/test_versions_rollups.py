@@ -250,3 +250,8 @@ def test_rollups_count_towers_where_silver_was_built(spark):
     hourly = ro.hourly_rollup(v.current_silver(raw_frame(spark, [reading()])))
     moves = hourly._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert moves == 2  # the history by tower, then the counts by hour
+
+
+def test_history_is_dealt_out_to_all_shuffle_partitions(spark):
+    silver = v.current_silver(raw_frame(spark, [reading(tower_id=tower) for tower in range(1, 200)]))
+    assert silver.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
