@@ -16,7 +16,7 @@ from metriclake.schema import (
     QUARANTINE_SCHEMA, RAW_SCHEMA, RUN_LOG_SCHEMA, SILVER_SCHEMA,
 )
 from metriclake.plans import jobs
-from metriclake.sources.sinks import Layout, write_runs
+from metriclake.sources.sinks import TASK_SIZE, Layout, rebalanced, write_partitioned, write_runs
 from metriclake.sources.tables import read_run_log
 from tests.rows import BASE_EPOCH, PROCESSED, raw_frame, reading
 from tests.support import data_dir
@@ -315,3 +315,11 @@ def test_runs_are_applied_in_order_with_one_write_for_the_same_turn_of_all_dates
         (2, {0: 2, 2: 1, 3: 1, 4: 1}),  # the second run made the only row of one date invalid
         (1, {0: 3, 2: 1, 3: 1, 4: 1}),
     ]
+
+
+def test_a_large_date_is_written_by_several_tasks(spark, tmp_path):
+    before = spark.conf.get(TASK_SIZE)
+    rows = spark.range(5_000_000).select(F.rand(1).alias("value"), F.lit(BASE_DATE).alias("event_date"))
+    write_partitioned(rebalanced(rows, ["event_date"]), str(tmp_path / "table"), ["event_date"])
+    assert len(list((tmp_path / "table" / f"event_date={BASE_DATE}").glob("*.parquet"))) > 1
+    assert spark.conf.get(TASK_SIZE) == before
