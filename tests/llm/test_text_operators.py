@@ -10,7 +10,7 @@ from metriclake.llm.batches import passing_tables
 from metriclake.llm.decontamination import ItemIndex, find_contamination, plain_words, remove_contaminated
 from metriclake.llm.language_id import fit_languages, identify_languages, keep_known_languages
 from metriclake.llm.license_scan import LICENSES, scan_licenses
-from metriclake.llm.line_dedup import FIRST, _links_in_large_buckets, drop_repeated_lines, shingles, sketches
+from metriclake.llm.line_dedup import FIRST, _links_in_large_buckets, _similarities, drop_repeated_lines, shingles, similar_lines, sketches
 from metriclake.llm.quality_model import score_quality
 
 SYLLABLES = {"aa": "tha ing her on ed th er and".split(), "bb": "über sch ein ung keit ge ßen ich".split()}
@@ -197,3 +197,22 @@ def test_large_buckets_lose_no_similar_lines(spark):
     with passing_tables(spark) as passing:
         links = {tuple(sorted(r)) for r in _links_in_large_buckets(members, 0.8, passing).collect()}
     assert links == {(i, i + 699) for i in range(1, 700)}
+
+
+def test_lines_that_share_one_large_bucket_are_linked(spark):
+    # Invented lines: two of similarity 0.8 whose MinHash values mostly differ, among lines unlike them.
+    rng = random.Random(8)
+    lines = ["hkjoaqpxbzhneqwtwtiuirqihklpyiufrmjwpeapyrboiixeh", "hkjoaqpxbzhneqwtwtiuirqixklpyiufrmjwpeapyrboiixeh"]
+    lines += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=49)) for _ in range(100)]
+    rows = [(i, line, [7, 100 + i], 0) for i, line in enumerate(lines)]
+    links = similar_lines(spark.createDataFrame(rows, "hash long, key string, bands array<long>, sketch long"))
+    assert {tuple(sorted(r)) for r in links.collect()} == {(0, 1)}
+
+
+def test_similarity_of_all_lines_of_two_blocks():
+    rng = random.Random(9)
+    lines = ["a", "a", "", *(f"the same words and then {sentence(rng, 'aa', 3)}" for _ in range(60))]
+    got = _similarities(lines, 30, 30)
+    for a, one in enumerate(map(shingles, lines[:30])):
+        assert got[a].tolist() == [len(one & two) / len(one | two) for two in map(shingles, lines[30:])]
+    assert _similarities(lines, 3, 0)[0, 1] == 1
