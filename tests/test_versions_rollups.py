@@ -255,3 +255,17 @@ def test_rollups_count_towers_where_silver_was_built(spark):
 def test_history_is_dealt_out_to_all_shuffle_partitions(spark):
     silver = v.current_silver(raw_frame(spark, [reading(tower_id=tower) for tower in range(1, 200)]))
     assert silver.select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_history_is_filtered_by_runs_and_dates_where_it_is_read(spark, tmp_path):
+    raw = raw_frame(spark, [reading(), reading(_run_id="run-2", _processed_timestamp_utc=LATER)])
+    raw.write.parquet(str(tmp_path / "tower_readings.parquet"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        dated = q.normalize_event_time(raw)
+        for kept in (readings.silver_snapshot_accepted_runs(spark, str(tmp_path)), v.last_write_per_run(raw), v.restrict_to_dates(dated, dated)):
+            assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+            assert kept.count() >= 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
